@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.parse import parse_amount
 from ledgerlink.functions.rules import (
     ledger_rule_keys,
     match_any_rule,
@@ -43,11 +44,16 @@ ALL_INVOICES_COLUMNS = DETAIL_COLUMNS + ("number_mismatch",)
 LONG_NUMBER = 16
 
 
-def ledger_side(staged_ledger: DataFrame) -> DataFrame:
-    """Deduplicated, typed ledger rows with their rule keys, ready to join."""
+def ledger_side(staged_ledger: DataFrame, raw_amount: bool = False) -> DataFrame:
+    """Deduplicated, typed ledger rows with their rule keys, ready to join.
+
+    With ``raw_amount`` the unrounded gross total is kept as ``ledger_amount``.
+    """
     typed = normalize_ledger(dedupe_ledger(staged_ledger))
     l = F.col("tally_invoice_number")
+    extra = [parse_amount(F.col("gross_total")).alias("ledger_amount")] if raw_amount else []
     return typed.select(
+        *extra,
         F.col("gstin").alias("l_gstin"),
         F.col("supplier").alias("l_supplier"),
         F.col("invoice_number").alias("ledger_invoice_number"),
@@ -59,11 +65,16 @@ def ledger_side(staged_ledger: DataFrame) -> DataFrame:
     )
 
 
-def portal_side(staged_portal: DataFrame) -> DataFrame:
-    """Deduplicated, typed portal rows with their rule keys, ready to join."""
+def portal_side(staged_portal: DataFrame, raw_amount: bool = False) -> DataFrame:
+    """Deduplicated, typed portal rows with their rule keys, ready to join.
+
+    With ``raw_amount`` the unrounded value is kept as ``portal_amount``.
+    """
     typed = normalize_portal(dedupe_portal(staged_portal))
     p = F.col("gst_invoice_number")
+    extra = [parse_amount(F.col("value")).alias("portal_amount")] if raw_amount else []
     return typed.select(
+        *extra,
         F.col("gstin").alias("p_gstin"),
         "gst_invoice_number",
         "gst_date",
@@ -170,3 +181,18 @@ def matched_pairs(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFra
     """Candidate pairs for which a number rule holds: the graph of matches."""
     pairs = candidate_pairs(staged_portal, staged_ledger)
     return pairs.where(match_any_rule(F.col("tally_invoice_number"), F.col("gst_invoice_number")))
+
+
+def unmatched_sides(
+    staged_portal: DataFrame, staged_ledger: DataFrame, raw_amount: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated ledger and portal rows that have no match, as two frames.
+
+    These are the one-sided rows of ``all_invoices`` with each side's own
+    columns (including the raw ledger number), found with anti joins on the
+    same condition as the reconciliation.
+    """
+    led = ledger_side(staged_ledger, raw_amount)
+    por = portal_side(staged_portal, raw_amount)
+    cond = equal_keys(led, por) & number_rule(led, por)
+    return led.join(por, cond, "left_anti"), por.join(led, cond, "left_anti")

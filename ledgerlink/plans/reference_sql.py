@@ -130,13 +130,15 @@ ledger_side AS (
            split_part(invoice_number, ' / ', 1) AS l,
            CAST(strptime(regexp_extract(date, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}'), '%Y-%m-%d') AS DATE) AS tally_date,
            round_even(CAST(value AS DOUBLE), 0) + 0.0 AS tally_invoice_value,
-           round_even(CAST(gross_total AS DOUBLE), 0) + 0.0 AS tally_gross_total
+           round_even(CAST(gross_total AS DOUBLE), 0) + 0.0 AS tally_gross_total,
+           CAST(gross_total AS DOUBLE) AS ledger_amount
     FROM dedup_ledger
 ),
 portal_side AS (
     SELECT gstin AS p_gstin, number AS p,
            CAST(strptime(regexp_replace(date, '[/.]', '-', 'g'), '%d-%m-%Y') AS DATE) AS gst_date,
-           round_even(CAST(value AS DOUBLE), 0) + 0.0 AS gst_invoice_value
+           round_even(CAST(value AS DOUBLE), 0) + 0.0 AS gst_invoice_value,
+           CAST(value AS DOUBLE) AS portal_amount
     FROM dedup_portal
 ),
 candidates AS (
@@ -158,6 +160,21 @@ all_invoices AS (
            ledger_invoice_number
     FROM joined LEFT JOIN names n ON l_gstin IS NULL AND n.gstin = p_gstin
 ),
+unmatched_ledger AS (
+    SELECT * FROM ledger_side l WHERE NOT EXISTS (
+        SELECT 1 FROM portal_side p
+        WHERE l.l_gstin = p.p_gstin AND l.tally_date = p.gst_date AND l.tally_gross_total = p.gst_invoice_value
+          AND {rule_any('l.l', 'p.p')})
+),
+unmatched_portal AS (
+    SELECT * FROM portal_side p WHERE NOT EXISTS (
+        SELECT 1 FROM ledger_side l
+        WHERE l.l_gstin = p.p_gstin AND l.tally_date = p.gst_date AND l.tally_gross_total = p.gst_invoice_value
+          AND {rule_any('l.l', 'p.p')})
+),
+matched_pairs AS (
+    SELECT * FROM candidates WHERE {rule_any('tally_invoice_number', 'gst_invoice_number')}
+),
 invoices_not_matched AS (
     SELECT * FROM all_invoices
     WHERE (tally_invoice_number IS NULL OR gst_invoice_number IS NULL)
