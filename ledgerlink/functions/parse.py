@@ -26,11 +26,8 @@ AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:infinit
 
 def portal_date_or_null(text: Column) -> Column:
     """The portal date, or NULL when ``text`` is not a valid day-first date."""
-    day = F.regexp_extract(text, PORTAL_DATE, 1)
-    month = F.regexp_extract(text, PORTAL_DATE, 2)
-    year = F.regexp_extract(text, PORTAL_DATE, 3)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(F.regexp_like(text, F.lit(PORTAL_DATE)), F.try_to_date(iso, "yyyy-M-d"))
+    dashed = F.regexp_replace(text, r"[/.]", "-")
+    return F.when(F.regexp_like(text, F.lit(PORTAL_DATE)), F.try_to_date(dashed, "d-M-yyyy"))
 
 
 def ledger_date_or_null(text: Column) -> Column:

@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.functions.parse import parse_amount
+from ledgerlink.functions.parse import (
+    amount_or_null,
+    ledger_date_or_null,
+    parse_amount,
+    portal_date_or_null,
+    round_amount,
+)
 from ledgerlink.functions.rules import (
     ledger_rule_keys,
     match_any_rule,
@@ -24,8 +30,10 @@ from ledgerlink.functions.rules import (
     number_mismatch,
     portal_rule_keys,
 )
+from ledgerlink.operators.rule_join import rule_pairs
 from ledgerlink.operators.dedupe import dedupe_ledger, dedupe_portal, lookup_supplier
 from ledgerlink.operators.staging import normalize_ledger, normalize_portal
+from ledgerlink.session import checkpointed
 
 DETAIL_COLUMNS = (
     "supplier",
@@ -92,6 +100,11 @@ def equal_keys(led: DataFrame, por: DataFrame) -> Column:
     )
 
 
+def match_condition(led: DataFrame, por: DataFrame) -> Column:
+    """The whole match: equal keys and any number rule."""
+    return equal_keys(led, por) & number_rule(led, por)
+
+
 def number_rule(led: DataFrame, por: DataFrame) -> Column:
     """The residual of the match: any number rule, over precomputed keys."""
     lk = {k: led[k] for k in ("l_z", "l_first", "l_last")}
@@ -99,7 +112,75 @@ def number_rule(led: DataFrame, por: DataFrame) -> Column:
     return match_any_rule_keyed(led["tally_invoice_number"], por["gst_invoice_number"], lk, pk)
 
 
-def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFrame:
+# A key group (GSTIN, date, amount) whose ledger rows times portal rows exceed
+# this is matched through equality tokens instead of comparing every pair.
+HOT_PAIRS = 1_000_000
+
+_LEDGER_KEYS = ("l_gstin", "tally_date", "tally_gross_total")
+_PORTAL_KEYS = ("p_gstin", "gst_date", "gst_invoice_value")
+
+
+def hot_keys(staged_portal: DataFrame, staged_ledger: DataFrame, max_pairs: int = HOT_PAIRS) -> DataFrame:
+    """Key groups (gstin, date, rounded amount) with more than ``max_pairs`` pairs.
+
+    Counted on the staged rows, before deduplication, which can only remove
+    rows: the counts bound those of the deduplicated sides, so every truly hot
+    group is found (a group found hot needlessly is still matched exactly).
+    Values that cannot be typed are left out here; the reconciliation itself
+    reports them. Both counts are map-side combined hash aggregates. The
+    result has at most (ledger rows + portal rows) / sqrt(max_pairs) rows.
+    """
+    lk = [
+        F.col("gstin").alias("_k0"),
+        ledger_date_or_null(F.col("date")).alias("_k1"),
+        round_amount(amount_or_null(F.col("gross_total"))).alias("_k2"),
+    ]
+    pk = [
+        F.col("gstin").alias("_k0"),
+        portal_date_or_null(F.col("date")).alias("_k1"),
+        round_amount(amount_or_null(F.col("value"))).alias("_k2"),
+    ]
+    keys = ["_k0", "_k1", "_k2"]
+    lc = staged_ledger.select(*lk).groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
+    pc = staged_portal.select(*pk).groupBy(*keys).agg(F.count(F.lit(1)).alias("_np"))
+    return lc.join(pc, keys).where(F.col("_nl") * F.col("_np") > max_pairs).select(*keys)
+
+
+def _split(df: DataFrame, cols: tuple[str, ...], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    on = [df[c] == hot[f"_k{i}"] for i, c in enumerate(cols)]
+    cond = on[0] & on[1] & on[2]
+    return df.join(hot, cond, "left_semi"), df.join(hot, cond, "left_anti")
+
+
+def _hot_reconcile(led: DataFrame, por: DataFrame) -> DataFrame:
+    """Full reconciliation of hot key groups through the rule-token join.
+
+    The pairs are materialized once; both kinds of unmatched rows are anti
+    joins against them on the side's own number, which is unique per side.
+    """
+    pairs = checkpointed(rule_pairs(led, por, list(_LEDGER_KEYS), list(_PORTAL_KEYS)))
+    ledger_only = led.join(pairs.select("ledger_invoice_number"), "ledger_invoice_number", "left_anti")
+    portal_only = por.join(pairs.select("gst_invoice_number"), "gst_invoice_number", "left_anti")
+    return pairs.unionByName(ledger_only, allowMissingColumns=True).unionByName(portal_only, allowMissingColumns=True)
+
+
+def match_sides(led: DataFrame, por: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Matched pairs and unmatched rows of both sides: a full outer match.
+
+    Key groups are matched by one full outer sort-merge join with the number
+    rules as residual, except the ``hot`` key groups (see ``hot_keys``),
+    which are split off and matched through equality tokens so that no task
+    compares all pairs of a huge group.
+    """
+    if hot is None:
+        return led.join(por, match_condition(led, por), "full")
+    led_hot, led_cold = _split(led, _LEDGER_KEYS, hot)
+    por_hot, por_cold = _split(por, _PORTAL_KEYS, hot)
+    cold = led_cold.join(por_cold, match_condition(led_cold, por_cold), "full")
+    return cold.unionByName(_hot_reconcile(led_hot, por_hot))
+
+
+def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Full reconciliation of prepared sides: the ``all_invoices`` rows.
 
     ``names`` maps GSTIN to supplier; it is consulted only for rows without a
@@ -107,7 +188,7 @@ def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFra
     invoices, so adaptive execution broadcasts it when its measured size
     allows and shuffles it otherwise.
     """
-    joined = led.join(por, equal_keys(led, por) & number_rule(led, por), "full")
+    joined = match_sides(led, por, hot)
     named = joined.join(
         names.select(F.col("gstin").alias("n_gstin"), F.col("supplier").alias("n_supplier")),
         F.col("l_gstin").isNull() & (F.col("p_gstin") == F.col("n_gstin")),
@@ -127,9 +208,18 @@ def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFra
     )
 
 
-def all_invoices(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFrame:
-    """Every matched pair plus every unmatched deduplicated row of either side."""
-    return reconcile_sides(ledger_side(staged_ledger), portal_side(staged_portal), lookup_supplier(staged_ledger))
+def all_invoices(staged_portal: DataFrame, staged_ledger: DataFrame, max_pairs: int | None = HOT_PAIRS) -> DataFrame:
+    """Every matched pair plus every unmatched deduplicated row of either side.
+
+    Unless ``max_pairs`` is None, one aggregate job first looks for hot key
+    groups; when there are none the plan is the plain full outer join.
+    """
+    hot = None
+    if max_pairs is not None:
+        found = hot_keys(staged_portal, staged_ledger, max_pairs)
+        if not found.isEmpty():
+            hot = checkpointed(found)
+    return reconcile_sides(ledger_side(staged_ledger), portal_side(staged_portal), lookup_supplier(staged_ledger), hot)
 
 
 def has_ledger_side() -> Column:
@@ -194,5 +284,5 @@ def unmatched_sides(
     """
     led = ledger_side(staged_ledger, raw_amount)
     por = portal_side(staged_portal, raw_amount)
-    cond = equal_keys(led, por) & number_rule(led, por)
+    cond = match_condition(led, por)
     return led.join(por, cond, "left_anti"), por.join(led, cond, "left_anti")
