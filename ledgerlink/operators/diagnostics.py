@@ -396,3 +396,42 @@ def validate_staged_feeds(staged_portal: DataFrame, staged_ledger: DataFrame) ->
     )
     return ledger.unionByName(portal)
 
+
+
+def credit_at_risk_by_period(all_inv: DataFrame) -> DataFrame:
+    """Tax in the books on invoices the portal does not show, per supplier and month.
+
+    A ledger-only row is an invoice whose input tax credit the buyer claims
+    without the supplier having reported it; its tax is the gross total less
+    the taxable value. Months follow the ledger date.
+    """
+    ledger_only = all_inv.where(has_ledger_side() & ~has_portal_side())
+    return ledger_only.groupBy(F.trunc("tally_date", "month").alias("month"), "supplier", "gstin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("invoices"),
+        F.sum("tally_invoice_value").alias("taxable_value"),
+        F.sum("tally_gross_total").alias("gross_total"),
+        F.sum(F.col("tally_gross_total") - F.col("tally_invoice_value")).alias("tax_at_risk"),
+    )
+
+
+def supplier_filing_delays(staged_portal: DataFrame) -> DataFrame:
+    """Per supplier GSTIN: how many records were filed in a later period, and how late.
+
+    ``dated_records`` counts records with a readable invoice date and return
+    period; a record is late when its period is after the invoice month.
+    """
+    d = portal_date_or_null(F.col("date"))
+    fp = F.col("filing_period")
+    fmonth = F.regexp_extract(fp, FILING_PERIOD, 1).cast("int")
+    fyear = F.regexp_extract(fp, FILING_PERIOD, 2).cast("int")
+    months = F.when(F.regexp_like(fp, F.lit(FILING_PERIOD)), (fyear * 12 + fmonth) - (F.year(d) * 12 + F.month(d)))
+    per = staged_portal.select("gstin", months.alias("_m"))
+    agg = per.groupBy("gstin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count("_m").cast("bigint").alias("dated_records"),
+        F.count_if(F.col("_m") >= 1).cast("bigint").alias("late_records"),
+        F.max(F.when(F.col("_m") >= 1, F.col("_m"))).cast("int").alias("max_months_late"),
+        F.avg(F.when(F.col("_m") >= 1, F.col("_m"))).alias("mean_months_late"),
+    )
+    share = F.when(F.col("dated_records") > 0, F.col("late_records") / F.col("dated_records"))
+    return agg.withColumn("late_share", share.cast("double"))

@@ -268,3 +268,36 @@ def groups(spark: SparkSession, folder: str) -> DataFrame:
     pairs = reconcile.matched_pairs(staged_portal(spark, folder), staged_ledger(spark, folder))
     return components.connected_groups(pairs)
 
+
+
+def credit_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.credit_at_risk_by_period(reconciled(spark, folder))
+
+
+CREDIT_AT_RISK_BY_PERIOD_SQL = with_staged(
+    """SELECT CAST(date_trunc('month', tally_date) AS DATE) AS month, supplier, gstin,
+              CAST(count(*) AS BIGINT) AS invoices, sum(tally_invoice_value) AS taxable_value,
+              sum(tally_gross_total) AS gross_total, sum(tally_gross_total - tally_invoice_value) AS tax_at_risk
+       FROM all_invoices WHERE tally_invoice_number IS NOT NULL AND gst_invoice_number IS NULL
+       GROUP BY 1, supplier, gstin"""
+)
+
+
+def filing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_filing_delays(staged_portal(spark, folder))
+
+
+SUPPLIER_FILING_DELAYS_SQL = with_staged(
+    """SELECT gstin, CAST(count(*) AS BIGINT) AS records, CAST(count(m) AS BIGINT) AS dated_records,
+              CAST(count_if(m >= 1) AS BIGINT) AS late_records,
+              CAST(max(CASE WHEN m >= 1 THEN m END) AS INTEGER) AS max_months_late,
+              avg(CASE WHEN m >= 1 THEN m END) AS mean_months_late,
+              CASE WHEN count(m) > 0 THEN count_if(m >= 1) / count(m) END AS late_share
+       FROM (SELECT gstin,
+                    CASE WHEN regexp_matches(filing_period, '^(0[1-9]|1[0-2])[0-9]{4}$')
+                    THEN CAST(substr(filing_period, 3, 4) AS INTEGER) * 12 + CAST(substr(filing_period, 1, 2) AS INTEGER)
+                         - (year(d) * 12 + month(d)) END AS m
+             FROM (SELECT *, CAST(try_strptime(regexp_replace(date, '[/.]', '-', 'g'), '%d-%m-%Y') AS DATE) AS d
+                   FROM staged_portal))
+       GROUP BY gstin"""
+)

@@ -62,6 +62,8 @@ OTHERS = {
     "match_rate_by_supplier": (diagnostics.match_rate, diagnostics.MATCH_RATE_BY_SUPPLIER_SQL),
     "period_supplier_stats": (diagnostics.period_stats, diagnostics.PERIOD_SUPPLIER_STATS_SQL),
     "validate_staged_feeds": (diagnostics.staged_value_problems, diagnostics.VALIDATE_STAGED_FEEDS_SQL),
+    "credit_at_risk_by_period": (diagnostics.credit_at_risk, diagnostics.CREDIT_AT_RISK_BY_PERIOD_SQL),
+    "supplier_filing_delays": (diagnostics.filing_delays, diagnostics.SUPPLIER_FILING_DELAYS_SQL),
 }
 
 
