@@ -127,23 +127,27 @@ def hot_keys(staged_portal: DataFrame, staged_ledger: DataFrame, max_pairs: int
     rows: the counts bound those of the deduplicated sides, so every truly hot
     group is found (a group found hot needlessly is still matched exactly).
     Values that cannot be typed are left out here; the reconciliation itself
-    reports them. Both counts are map-side combined hash aggregates. The
+    reports them. Both sides are counted in one map-side combined hash
+    aggregate over the union of their keys. The
     result has at most (ledger rows + portal rows) / sqrt(max_pairs) rows.
     """
-    lk = [
+    lk = staged_ledger.select(
         F.col("gstin").alias("_k0"),
         ledger_date_or_null(F.col("date")).alias("_k1"),
         round_amount(amount_or_null(F.col("gross_total"))).alias("_k2"),
-    ]
-    pk = [
+        F.lit(True).alias("_ledger"),
+    )
+    pk = staged_portal.select(
         F.col("gstin").alias("_k0"),
         portal_date_or_null(F.col("date")).alias("_k1"),
         round_amount(amount_or_null(F.col("value"))).alias("_k2"),
-    ]
+        F.lit(False).alias("_ledger"),
+    )
     keys = ["_k0", "_k1", "_k2"]
-    lc = staged_ledger.select(*lk).groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-    pc = staged_portal.select(*pk).groupBy(*keys).agg(F.count(F.lit(1)).alias("_np"))
-    return lc.join(pc, keys).where(F.col("_nl") * F.col("_np") > max_pairs).select(*keys)
+    counts = lk.unionByName(pk).groupBy(*keys).agg(
+        F.count_if(F.col("_ledger")).alias("_nl"), F.count_if(~F.col("_ledger")).alias("_np")
+    )
+    return counts.where(F.col("_nl") * F.col("_np") > max_pairs).select(*keys)
 
 
 def _split(df: DataFrame, cols: tuple[str, ...], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
