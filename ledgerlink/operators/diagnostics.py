@@ -20,6 +20,7 @@ from ledgerlink.functions.parse import (
     portal_date_or_null,
     round_amount,
 )
+from ledgerlink.functions.text import strip_whitespace
 from ledgerlink.operators import rule_join
 from ledgerlink.operators.dedupe import LEDGER_SURVIVOR_ORDER, PORTAL_SURVIVOR_ORDER, dedupe_portal
 from ledgerlink.operators.reconcile import has_ledger_side, has_portal_side, number_rule, unmatched_sides
@@ -435,3 +436,63 @@ def supplier_filing_delays(staged_portal: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("dated_records") > 0, F.col("late_records") / F.col("dated_records"))
     return agg.withColumn("late_share", share.cast("double"))
+
+
+# Invoice type of a record the supplier amended in a later return.
+AMENDED_TYPE = "Regular, Amended"
+
+
+def amended_invoice_changes(staged_portal: DataFrame) -> DataFrame:
+    """Amended portal reports next to the original report of the same invoice.
+
+    One row per (gstin, number) with both an amended record and an original
+    (any other type) record. The original is the earliest received original
+    record, the amendment the latest received amended one (ties broken by date
+    and value text). ``kept`` tells which of them deduplication keeps:
+    'amended', 'original', 'other' (another record of this GSTIN), or NULL when
+    the surviving record of the number belongs to another GSTIN.
+    """
+    rec = F.struct(F.col("received_at"), F.col("date"), F.col("value"))
+    is_amended = strip_type(F.col("invoice_type")) == AMENDED_TYPE
+    pairs = (
+        staged_portal.groupBy("gstin", "number")
+        .agg(
+            F.min(F.when(~is_amended, rec)).alias("_orig"),
+            F.max(F.when(is_amended, rec)).alias("_amend"),
+        )
+        .where(F.col("_orig").isNotNull() & F.col("_amend").isNotNull())
+    )
+    kept = dedupe_portal(staged_portal).select(
+        F.col("number").alias("_kn"), F.col("gstin").alias("_kg"), F.col("date").alias("_kd"), F.col("value").alias("_kv")
+    )
+    out = pairs.join(kept, (F.col("number") == F.col("_kn")) & (F.col("gstin") == F.col("_kg")), "left")
+
+    def same(which: str) -> Column:
+        return (F.col("_kd") == F.col(f"{which}.date")) & (F.col("_kv") == F.col(f"{which}.value"))
+
+    kept_label = (
+        F.when(F.col("_kn").isNull(), F.lit(None).cast("string"))
+        .when(same("_amend"), "amended")
+        .when(same("_orig"), "original")
+        .otherwise("other")
+    )
+    o_value = round_amount(amount_or_null(F.col("_orig.value")))
+    a_value = round_amount(amount_or_null(F.col("_amend.value")))
+    o_date = portal_date_or_null(F.col("_orig.date"))
+    a_date = portal_date_or_null(F.col("_amend.date"))
+    return out.select(
+        "gstin",
+        "number",
+        F.col("_orig.date").alias("original_date"),
+        F.col("_orig.value").alias("original_value"),
+        F.col("_amend.date").alias("amended_date"),
+        F.col("_amend.value").alias("amended_value"),
+        (~o_value.eqNullSafe(a_value)).alias("value_changed"),
+        (~o_date.eqNullSafe(a_date)).alias("date_changed"),
+        kept_label.alias("kept"),
+    )
+
+
+def strip_type(col: Column) -> Column:
+    """The invoice type text without surrounding white space."""
+    return strip_whitespace(F.coalesce(col, F.lit("")))

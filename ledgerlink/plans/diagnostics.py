@@ -301,3 +301,31 @@ SUPPLIER_FILING_DELAYS_SQL = with_staged(
                    FROM staged_portal))
        GROUP BY gstin"""
 )
+
+
+def amended_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.amended_invoice_changes(staged_portal(spark, folder))
+
+
+_TYPE = f"trim(coalesce(invoice_type, ''), {sql.WS})"
+
+AMENDED_INVOICE_CHANGES_SQL = with_staged(
+    f""", o AS (
+        SELECT gstin, number, date, value FROM staged_portal_typed WHERE NOT amended
+        QUALIFY row_number() OVER (PARTITION BY gstin, number ORDER BY received_at, date, value) = 1),
+    a AS (
+        SELECT gstin, number, date, value FROM staged_portal_typed WHERE amended
+        QUALIFY row_number() OVER (PARTITION BY gstin, number ORDER BY received_at DESC, date DESC, value DESC) = 1)
+    SELECT o.gstin, o.number, o.date AS original_date, o.value AS original_value,
+           a.date AS amended_date, a.value AS amended_value,
+           (round_even(TRY_CAST(o.value AS DOUBLE), 0) + 0.0) IS DISTINCT FROM
+               (round_even(TRY_CAST(a.value AS DOUBLE), 0) + 0.0) AS value_changed,
+           CAST(try_strptime(regexp_replace(o.date, '[/.]', '-', 'g'), '%d-%m-%Y') AS DATE) IS DISTINCT FROM
+               CAST(try_strptime(regexp_replace(a.date, '[/.]', '-', 'g'), '%d-%m-%Y') AS DATE) AS date_changed,
+           CASE WHEN k.number IS NULL THEN NULL
+                WHEN k.date = a.date AND k.value = a.value THEN 'amended'
+                WHEN k.date = o.date AND k.value = o.value THEN 'original'
+                ELSE 'other' END AS kept
+    FROM o JOIN a USING (gstin, number)
+    LEFT JOIN dedup_portal k ON k.number = o.number AND k.gstin = o.gstin"""
+)

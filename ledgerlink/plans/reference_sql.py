@@ -87,6 +87,12 @@ staged_portal AS (
            export_file, received_at, filing_period
     FROM portal_invoices
 ),
+staged_portal_typed AS (
+    SELECT *, {strip('invoice_type', '')} = 'Regular, Amended' AS amended FROM (
+        SELECT {strip('gstin', '')} AS gstin, {strip('number', '')} AS number,
+               {strip('date', '')} AS date, {strip('value', '')} AS value, invoice_type, received_at
+        FROM portal_invoices)
+),
 staged_ledger AS (
     SELECT workbook, sheet_row,
            {strip('date', 'None')} AS date, {strip('particulars', 'None')} AS particulars,

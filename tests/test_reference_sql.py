@@ -64,6 +64,7 @@ OTHERS = {
     "validate_staged_feeds": (diagnostics.staged_value_problems, diagnostics.VALIDATE_STAGED_FEEDS_SQL),
     "credit_at_risk_by_period": (diagnostics.credit_at_risk, diagnostics.CREDIT_AT_RISK_BY_PERIOD_SQL),
     "supplier_filing_delays": (diagnostics.filing_delays, diagnostics.SUPPLIER_FILING_DELAYS_SQL),
+    "amended_invoice_changes": (diagnostics.amended_changes, diagnostics.AMENDED_INVOICE_CHANGES_SQL),
 }
 
 
