@@ -73,12 +73,13 @@ def ledger_side(staged_ledger: DataFrame, raw_amount: bool = False) -> DataFrame
     )
 
 
-def portal_side(staged_portal: DataFrame, raw_amount: bool = False) -> DataFrame:
+def portal_side(staged_portal: DataFrame, raw_amount: bool = False, deduplicated: bool = False) -> DataFrame:
     """Deduplicated, typed portal rows with their rule keys, ready to join.
 
-    With ``raw_amount`` the unrounded value is kept as ``portal_amount``.
+    With ``raw_amount`` the unrounded value is kept as ``portal_amount``;
+    ``deduplicated`` says the rows already hold one row per number.
     """
-    typed = normalize_portal(dedupe_portal(staged_portal))
+    typed = normalize_portal(staged_portal if deduplicated else dedupe_portal(staged_portal))
     p = F.col("gst_invoice_number")
     extra = [parse_amount(F.col("value")).alias("portal_amount")] if raw_amount else []
     return typed.select(

@@ -74,3 +74,31 @@ def test_maintained_reconciliation_equals_batch_after_restart(spark, scratch):
     assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in batch.collect())
     staged_batches = {r.batch for r in spark.read.parquet(f"{out}/staged/portal").select("batch").distinct().collect()}
     assert len(staged_batches) == 2
+
+
+def test_key_group_maintenance_follows_batch_reconciliation(spark, scratch):
+    from ledgerlink.operators.dedupe import lookup_supplier
+    from ledgerlink.streaming import incremental
+
+    ledger_staged = golden.staged_ledger(spark)
+    ledger = reconcile.ledger_side(ledger_staged)
+    names = lookup_supplier(ledger_staged)
+    out = str(scratch / "kg")
+    portal = [tuple(r.values()) for r in golden.rows(golden.PORTAL_CSV)]
+    # A later re-report of number 70 under a GSTIN that sorts first, made up for
+    # the test: it replaces the survivor and breaks the earlier match.
+    rereport = [("G0", "70", "08-04-2023", "100.00")]
+    schema = "gstin string, number string, date string, value string"
+    batches = [portal[:5], portal[5:], rereport]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        seen += rows
+        folder = incremental.apply_batch(spark, spark.createDataFrame(rows, schema), ledger, names, out, batch_id)
+        assert folder is not None
+        got = Counter(tuple(r) for r in incremental.committed_result(spark, out).collect())
+        want = Counter(tuple(r) for r in reconcile.all_invoices(spark.createDataFrame(seen, schema), ledger_staged).collect())
+        assert got == want
+    # A batch already committed is not applied again.
+    assert incremental.apply_batch(spark, spark.createDataFrame(rereport, schema), ledger, names, out, 2) is None
+    final = incremental.committed_result(spark, out)
+    assert final.where((F.col("gst_invoice_number") == "70") & F.col("tally_invoice_number").isNull()).count() == 1
