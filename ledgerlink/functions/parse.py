@@ -18,9 +18,9 @@ PORTAL_DATE = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})$"
 # Year-first ledger dates: the leading 'YYYY-M-D' prefix; a time may follow.
 LEDGER_DATE_PREFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
-# A decimal floating-point literal as PostgreSQL's float8 input accepts it,
-# without surrounding white space: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent; or NaN / Infinity.
+# A decimal floating-point literal without surrounding white space: optional
+# sign, digits with an optional fraction (or a bare fraction), optional
+# exponent; or NaN / Infinity.
 AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:infinity|inf|nan)$"
 
 

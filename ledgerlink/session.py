@@ -27,12 +27,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerlink") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "ledgerlink") -> SparkSession:
+    """A session with the recommended settings.
+
+    ``master=None`` keeps whatever the launcher (``spark-submit``) chose, and
+    ``shuffle_partitions=None`` keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

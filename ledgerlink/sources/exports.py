@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.text import strip_whitespace
+from ledgerlink.sources.files import decoded_name
 
 LEADING_RECORDS = 3
 
@@ -146,7 +147,4 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     pattern = f"{_glob.escape(folder.rstrip('/'))}/[!~_.]*.csv"
     df = spark.read.text(pattern, wholetext=True)
-    # The file name comes percent-encoded as in a URI; a literal '+' must
-    # survive the decoding, which would otherwise read it as a space.
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    return df.select(name.alias("path"), F.col("value").alias("content"))
+    return df.select(decoded_name(F.col("_metadata.file_name")).alias("path"), F.col("value").alias("content"))
