@@ -27,6 +27,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Heap for single-machine runs; clusters size their executors themselves.
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "ledgerlink") -> SparkSession:
     """A session with the recommended settings.
 
@@ -36,6 +40,9 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     builder = SparkSession.builder.appName(app)
     if master is not None:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver's heap is the only memory Spark has.
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
