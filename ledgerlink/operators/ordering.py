@@ -55,8 +55,10 @@ def suppliers_by_gap_order(ledger_total: str = "tally_invoice_not_matched_total"
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` with a 1-based ``name`` column following ``order``.
 
-    The sort is a range-partitioned distributed sort; the sorted rows are
-    checkpointed so that partition membership is fixed before counting.
+    The sort is a range-partitioned distributed sort. Each row's partition
+    and index within it are taken from ``monotonically_increasing_id`` right
+    after the sort and stored with the row, so the counts and offsets do not
+    depend on how the stored rows are read back.
     """
     sorted_rows = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     sorted_rows = checkpointed(sorted_rows)

@@ -117,6 +117,12 @@ def number_rule(led: DataFrame, por: DataFrame) -> Column:
 # this is matched through equality tokens instead of comparing every pair.
 HOT_PAIRS = 1_000_000
 
+# Hot groups are dense by definition: their token join is spread over this many buckets.
+HOT_SALT = 32
+# Hot rows up to this count (both sides together) are broadcast when the
+# matched pairs are joined back to them; more are joined by shuffling.
+HOT_BROADCAST_ROWS = 2_000_000
+
 _LEDGER_KEYS = ("l_gstin", "tally_date", "tally_gross_total")
 _PORTAL_KEYS = ("p_gstin", "gst_date", "gst_invoice_value")
 
@@ -160,10 +166,14 @@ def _split(df: DataFrame, cols: tuple[str, ...], hot: DataFrame) -> tuple[DataFr
 def _hot_reconcile(led: DataFrame, por: DataFrame) -> DataFrame:
     """Full reconciliation of hot key groups through the rule-token join.
 
-    The pairs are materialized once; both kinds of unmatched rows are anti
-    joins against them on the side's own number, which is unique per side.
+    The hot rows of both sides and the pairs are materialized once; both
+    kinds of unmatched rows are anti joins against the pairs on the side's
+    own number, which is unique per side.
     """
-    pairs = checkpointed(rule_pairs(led, por, list(_LEDGER_KEYS), list(_PORTAL_KEYS)))
+    led, por = checkpointed(led), checkpointed(por)
+    small = led.count() + por.count() <= HOT_BROADCAST_ROWS
+    pairs = rule_pairs(led, por, list(_LEDGER_KEYS), list(_PORTAL_KEYS), salt=HOT_SALT, broadcast_sides=small)
+    pairs = checkpointed(pairs)
     ledger_only = led.join(pairs.select("ledger_invoice_number"), "ledger_invoice_number", "left_anti")
     portal_only = por.join(pairs.select("gst_invoice_number"), "gst_invoice_number", "left_anti")
     return pairs.unionByName(ledger_only, allowMissingColumns=True).unionByName(portal_only, allowMissingColumns=True)

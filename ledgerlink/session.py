@@ -70,6 +70,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialized in the shared checkpoint folder, with its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as a Parquet table in the shared checkpoint folder and read back.
+
+    The lineage is cut like ``DataFrame.checkpoint`` does, but the rows are
+    stored columnar and compressed instead of as serialized objects, which is
+    much faster for wide or large intermediate tables. Partitioning is not
+    preserved; callers keep whatever they need as columns.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/ledgerlink-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
