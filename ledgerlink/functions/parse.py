@@ -41,24 +41,31 @@ def amount_or_null(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(AMOUNT)), text.cast("double"))
 
 
-def _or_fail(value: Column, text: Column, what: str) -> Column:
+def _or_fail(value: Column, text: Column, what: str, never: Column) -> Column:
+    """``value``, or an error naming ``text`` when it is NULL.
+
+    Written as ``coalesce(value, raise_error(...), never)``: the error is
+    raised before ``never`` (a literal of the same type) could be reached, and
+    the literal makes the result non-nullable, so the optimizer infers no
+    ``IS NOT NULL`` filter on it that would evaluate the parsing a second time.
+    """
     message = F.concat(F.lit(f"cannot read {what} from staged text '"), F.coalesce(text, F.lit("NULL")), F.lit("'"))
-    return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+    return F.coalesce(value, F.raise_error(message), never)
 
 
 def parse_portal_date(text: Column) -> Column:
     """Day-first portal date; raises an error naming the text if it is unreadable."""
-    return _or_fail(portal_date_or_null(text), text, "a day-first date")
+    return _or_fail(portal_date_or_null(text), text, "a day-first date", F.to_date(F.lit("1900-01-01")))
 
 
 def parse_ledger_date(text: Column) -> Column:
     """Year-first ledger date; raises an error naming the text if it is unreadable."""
-    return _or_fail(ledger_date_or_null(text), text, "a year-first date")
+    return _or_fail(ledger_date_or_null(text), text, "a year-first date", F.to_date(F.lit("1900-01-01")))
 
 
 def parse_amount(text: Column) -> Column:
     """Amount as a double; raises an error naming the text if it is unreadable."""
-    return _or_fail(amount_or_null(text), text, "an amount")
+    return _or_fail(amount_or_null(text), text, "an amount", F.lit(0.0))
 
 
 def round_amount(x: Column) -> Column:
