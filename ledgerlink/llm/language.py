@@ -106,13 +106,17 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
 
     Rows without a label or text teach nothing. About ``texts_per_language``
     texts per language are used, chosen by a hash of their id; that bounds
-    what is shuffled and learned at any corpus size. A table without labels
-    gives a model that knows no language and predicts ``und``.
+    what is shuffled and learned at any corpus size. The model, with its list
+    of languages, is held by the driver. A table without labels gives a model
+    that knows no language and predicts ``und``.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel((), np.zeros((0, TRIGRAM_BUCKETS)))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(sizes, "lang").where(chance * F.col("texts") < texts_per_language)
+    wanted = F.create_map(*(F.lit(x) for lang, texts in sizes for x in (lang, texts_per_language / texts)))
+    sample = labelled.where(chance < wanted[F.col("lang")])
     learned = sample.select("lang", "text").groupBy("lang").applyInPandas(_language_counts, "lang string, counts array<bigint>")
     rows = sorted(learned.collect())
     if not rows:
