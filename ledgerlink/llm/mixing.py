@@ -90,8 +90,11 @@ def mixture(
     a source of its own; a source without any tokens is used once.
     """
     columns = [c for c in documents.columns if c not in ADDED]
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
-    sizes = documents.select(F.col("source").alias("mix_source"), block.alias("mix_block"), _token_count("text").alias("tokens"))
+
+    def block(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(BLOCKS)).cast("int")
+
+    sizes = documents.select(F.col("source").alias("mix_source"), block("doc_id").alias("mix_block"), _token_count("text").alias("tokens"))
     blocks = checkpointed(sizes.groupBy("mix_source", "mix_block").agg(F.sum("tokens").alias("tokens")))
 
     sources = blocks.groupBy("mix_source").agg(F.sum("tokens").alias("size")).where("size > 0")
@@ -113,8 +116,8 @@ def mixture(
     taken = F.when(F.col("tokens") > 0, ((F.col("uses") - whole) * F.col("size") - in_turn) / F.col("tokens")).otherwise(0.0)
     plan = checkpointed(plan.select("mix_source", "mix_block", "source_weight", "uses", F.greatest(F.lit(0.0), taken).alias("last_pass")))
 
-    placed = documents.withColumn("mix_key", F.struct(F.col("source").alias("s"), block.alias("b"))).alias("d").join(
-        plan.alias("p"), F.col("d.mix_key.s").eqNullSafe(F.col("p.mix_source")) & (F.col("d.mix_key.b") == F.col("p.mix_block"))
+    placed = documents.alias("d").join(
+        plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.mix_source")) & (block("d.doc_id") == F.col("p.mix_block"))
     )
     own = _unit("d.doc_id", F.lit("order"), F.lit(seed))
     passes = (F.floor("p.uses") + (own < F.col("p.last_pass")).cast("int")).cast("int")
