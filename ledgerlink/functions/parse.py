@@ -38,7 +38,7 @@ def ledger_date_or_null(text: Column) -> Column:
 
 def amount_or_null(text: Column) -> Column:
     """``text`` read as a 64-bit float, or NULL when it is not a number."""
-    return F.when(F.regexp_like(text, F.lit(AMOUNT)), text.cast("double"))
+    return F.when(F.regexp_like(text, F.lit(AMOUNT)), text.try_cast("double"))
 
 
 def _or_fail(value: Column, text: Column, what: str, never: Column) -> Column:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from ledgerlink.session import checkpointed
 
-MAX_ROUNDS = 1000
-
 
 def connected_groups(edges: DataFrame, ledger: str = "ledger_invoice_number", portal: str = "gst_invoice_number") -> DataFrame:
     """One row per node with an edge: side, invoice_number, group_key, group_nodes, group_edges.
@@ -29,7 +27,7 @@ def connected_groups(edges: DataFrame, ledger: str = "ledger_invoice_number", po
     """
     e = checkpointed(edges.select(F.col(ledger).alias("l"), F.col(portal).alias("p")).distinct())
     p_label = checkpointed(e.select("p").distinct().withColumn("label", F.col("p")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         l_label = e.join(p_label, "p").groupBy("l").agg(F.min("label").alias("label"))
         new_p = e.join(l_label, "l").groupBy("p").agg(F.min("label").alias("label"))
         new_p = checkpointed(new_p)
@@ -37,8 +35,6 @@ def connected_groups(edges: DataFrame, ledger: str = "ledger_invoice_number", po
         p_label = new_p
         if changed == 0:
             break
-    else:
-        raise RuntimeError("match groups did not converge")
     l_label = checkpointed(e.join(p_label, "p").groupBy("l").agg(F.min("label").alias("label")))
     nodes = l_label.select(F.lit("ledger").alias("side"), F.col("l").alias("invoice_number"), "label").unionByName(
         p_label.select(F.lit("portal").alias("side"), F.col("p").alias("invoice_number"), "label")

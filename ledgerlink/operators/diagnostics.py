@@ -16,6 +16,8 @@ from ledgerlink.functions.parse import (
     LEDGER_DATE_PREFIX,
     amount_or_null,
     ledger_date_or_null,
+    parse_amount,
+    parse_portal_date,
     percent_gap,
     portal_date_or_null,
     round_amount,
@@ -36,7 +38,7 @@ FILING_PERIOD = r"^(0[1-9]|1[0-2])([0-9]{4})$"
 
 def portal_value_conflicts(staged_portal: DataFrame) -> DataFrame:
     """(gstin, number) reported with two or more distinct rounded values."""
-    r = round_amount(amount_or_null(F.col("value")))
+    r = round_amount(parse_amount(F.col("value")))
     groups = (
         staged_portal.withColumn("_r", r)
         .groupBy("gstin", "number")
@@ -49,7 +51,7 @@ def portal_value_conflicts(staged_portal: DataFrame) -> DataFrame:
         .where(F.col("values") >= 2)
     )
     kept = dedupe_portal(staged_portal).select(
-        F.col("number").alias("_kn"), F.col("gstin").alias("_kg"), round_amount(amount_or_null(F.col("value"))).alias("kept_value")
+        F.col("number").alias("_kn"), F.col("gstin").alias("_kg"), round_amount(parse_amount(F.col("value"))).alias("kept_value")
     )
     out = groups.join(kept, (F.col("number") == F.col("_kn")) & (F.col("gstin") == F.col("_kg")), "left")
     return out.select(
@@ -192,7 +194,7 @@ def rounding_sensitive_pairs(staged_portal: DataFrame, staged_ledger: DataFrame)
 
 def late_portal_records(staged_portal: DataFrame) -> DataFrame:
     """Records filed in a return period after the month of the invoice."""
-    d = portal_date_or_null(F.col("date"))
+    d = parse_portal_date(F.col("date"))
     fp = F.col("filing_period")
     ok = F.regexp_like(fp, F.lit(FILING_PERIOD))
     fmonth = F.regexp_extract(fp, FILING_PERIOD, 1).cast("int")
@@ -212,7 +214,7 @@ def late_portal_records(staged_portal: DataFrame) -> DataFrame:
 def gstin_format_issues(staged_ledger: DataFrame) -> DataFrame:
     """Ledger GSTIN texts that can never equal a portal GSTIN."""
     bad = staged_ledger.where(~F.regexp_like("gstin", F.lit(GSTIN_SHAPE)))
-    total = round_amount(amount_or_null(F.col("gross_total")))
+    total = round_amount(parse_amount(F.col("gross_total")))
     return bad.groupBy("gstin").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("supplier").cast("bigint").alias("suppliers"),
@@ -230,7 +232,7 @@ def approx_distinct_numbers(staged_portal: DataFrame, rsd: float = 0.01) -> Data
 
 def approx_amount_quantiles(staged_portal: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of rounded values per GSTIN (mergeable sketches)."""
-    v = round_amount(amount_or_null(F.col("value")))
+    v = round_amount(parse_amount(F.col("value")))
     q = F.percentile_approx(v, [0.5, 0.9], accuracy)
     agg = staged_portal.groupBy("gstin").agg(q.alias("_q"), F.count(F.lit(1)).cast("bigint").alias("rows"))
     return agg.select("gstin", F.col("_q")[0].alias("median_value"), F.col("_q")[1].alias("p90_value"), "rows")

@@ -7,8 +7,10 @@ number rules holds. Matching is many-to-many.
 Plan shape: the three equalities are the join keys, so Spark hash-partitions
 both deduplicated sides on (gstin, date, amount) and evaluates the number
 rules only within one key group; the rule keys are computed once per row
-before the shuffle. One full outer sort-merge join yields matched pairs and
-both kinds of unmatched rows in a single pass, so each side is shuffled once.
+before the shuffle. A left join yields the matched pairs and the unmatched
+ledger rows, an anti join the unmatched portal rows. Unlike one full outer
+join, both can be split by adaptive execution where a key group is very large,
+so the same plan serves every size.
 """
 
 from __future__ import annotations
@@ -16,13 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.functions.parse import (
-    amount_or_null,
-    ledger_date_or_null,
-    parse_amount,
-    portal_date_or_null,
-    round_amount,
-)
+from ledgerlink.functions.parse import parse_amount
 from ledgerlink.functions.rules import (
     ledger_rule_keys,
     match_any_rule,
@@ -30,10 +26,8 @@ from ledgerlink.functions.rules import (
     number_mismatch,
     portal_rule_keys,
 )
-from ledgerlink.operators.rule_join import rule_pairs
 from ledgerlink.operators.dedupe import dedupe_ledger, dedupe_portal, lookup_supplier
 from ledgerlink.operators.staging import normalize_ledger, normalize_portal
-from ledgerlink.session import checkpointed
 
 DETAIL_COLUMNS = (
     "supplier",
@@ -113,104 +107,18 @@ def number_rule(led: DataFrame, por: DataFrame) -> Column:
     return match_any_rule_keyed(led["tally_invoice_number"], por["gst_invoice_number"], lk, pk)
 
 
-# A key group (GSTIN, date, amount) whose ledger rows times portal rows exceed
-# this is matched through equality tokens instead of comparing every pair.
-HOT_PAIRS = 1_000_000
-
-# Hot groups are dense by definition: their token join is spread over this many buckets.
-HOT_SALT = 32
-# Hot rows up to this count (both sides together) are broadcast when the
-# matched pairs are joined back to them; more are joined by shuffling.
-HOT_BROADCAST_ROWS = 2_000_000
-
-_LEDGER_KEYS = ("l_gstin", "tally_date", "tally_gross_total")
-_PORTAL_KEYS = ("p_gstin", "gst_date", "gst_invoice_value")
-
-
-def hot_keys(staged_portal: DataFrame, staged_ledger: DataFrame, max_pairs: int = HOT_PAIRS) -> DataFrame:
-    """Key groups (gstin, date, rounded amount) with more than ``max_pairs`` pairs.
-
-    Counted on the staged rows, before deduplication, which can only remove
-    rows: the counts bound those of the deduplicated sides, so every truly hot
-    group is found (a group found hot needlessly is still matched exactly).
-    Values that cannot be typed are left out here; the reconciliation itself
-    reports them. Both sides are counted in one map-side combined hash
-    aggregate over the union of their keys. The
-    result has at most (ledger rows + portal rows) / sqrt(max_pairs) rows.
-    """
-    lk = staged_ledger.select(
-        F.col("gstin").alias("_k0"),
-        ledger_date_or_null(F.col("date")).alias("_k1"),
-        round_amount(amount_or_null(F.col("gross_total"))).alias("_k2"),
-        F.lit(True).alias("_ledger"),
-    )
-    pk = staged_portal.select(
-        F.col("gstin").alias("_k0"),
-        portal_date_or_null(F.col("date")).alias("_k1"),
-        round_amount(amount_or_null(F.col("value"))).alias("_k2"),
-        F.lit(False).alias("_ledger"),
-    )
-    keys = ["_k0", "_k1", "_k2"]
-    counts = lk.unionByName(pk).groupBy(*keys).agg(
-        F.count_if(F.col("_ledger")).alias("_nl"), F.count_if(~F.col("_ledger")).alias("_np")
-    )
-    return counts.where(F.col("_nl") * F.col("_np") > max_pairs).select(*keys)
-
-
-def _split(df: DataFrame, cols: tuple[str, ...], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    on = [df[c] == hot[f"_k{i}"] for i, c in enumerate(cols)]
-    cond = on[0] & on[1] & on[2]
-    return df.join(hot, cond, "left_semi"), df.join(hot, cond, "left_anti")
-
-
-def _hot_reconcile(led: DataFrame, por: DataFrame) -> DataFrame:
-    """Full reconciliation of hot key groups through the rule-token join.
-
-    The hot rows of both sides and the pairs are materialized once; both
-    kinds of unmatched rows are anti joins against the pairs on the side's
-    own number, which is unique per side.
-    """
-    led, por = checkpointed(led), checkpointed(por)
-    small = led.count() + por.count() <= HOT_BROADCAST_ROWS
-    pairs = rule_pairs(led, por, list(_LEDGER_KEYS), list(_PORTAL_KEYS), salt=HOT_SALT, broadcast_sides=small)
-    pairs = checkpointed(pairs)
-    ledger_only = led.join(pairs.select("ledger_invoice_number"), "ledger_invoice_number", "left_anti")
-    portal_only = por.join(pairs.select("gst_invoice_number"), "gst_invoice_number", "left_anti")
-    return pairs.unionByName(ledger_only, allowMissingColumns=True).unionByName(portal_only, allowMissingColumns=True)
-
-
-def match_sides(led: DataFrame, por: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Matched pairs and unmatched rows of both sides: a full outer match.
-
-    Key groups are matched by one full outer sort-merge join with the number
-    rules as residual, except the ``hot`` key groups (see ``hot_keys``),
-    which are split off and matched through equality tokens so that no task
-    compares all pairs of a huge group.
-    """
-    if hot is None:
-        return led.join(por, match_condition(led, por), "full")
-    led_hot, led_cold = _split(led, _LEDGER_KEYS, hot)
-    por_hot, por_cold = _split(por, _PORTAL_KEYS, hot)
-    cold = led_cold.join(por_cold, match_condition(led_cold, por_cold), "full")
-    return cold.unionByName(_hot_reconcile(led_hot, por_hot))
-
-
-def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFrame:
     """Full reconciliation of prepared sides: the ``all_invoices`` rows.
 
-    ``names`` maps GSTIN to supplier; it is consulted only for rows without a
-    ledger side. It has one row per supplier and is small next to the
-    invoices, so adaptive execution broadcasts it when its measured size
-    allows and shuffles it otherwise.
+    ``names`` maps GSTIN to supplier, for portal rows without a ledger side.
     """
-    joined = match_sides(led, por, hot)
-    named = joined.join(
-        names.select(F.col("gstin").alias("n_gstin"), F.col("supplier").alias("n_supplier")),
-        F.col("l_gstin").isNull() & (F.col("p_gstin") == F.col("n_gstin")),
-        "left",
-    )
+    with_ledger = led.join(por, match_condition(led, por), "left")
+    portal_only = por.join(led, match_condition(led, por), "left_anti")
+    n = names.select(F.col("gstin").alias("n_gstin"), F.col("supplier").alias("l_supplier"))
+    portal_only = portal_only.join(n, F.col("p_gstin") == F.col("n_gstin"), "left").drop("n_gstin")
+    named = with_ledger.unionByName(portal_only, allowMissingColumns=True)
     return named.select(
-        F.coalesce("l_supplier", "n_supplier").alias("supplier"),
+        F.col("l_supplier").alias("supplier"),
         F.coalesce("l_gstin", "p_gstin").alias("gstin"),
         "gst_date",
         "tally_date",
@@ -223,18 +131,9 @@ def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame, hot: DataF
     )
 
 
-def all_invoices(staged_portal: DataFrame, staged_ledger: DataFrame, max_pairs: int | None = HOT_PAIRS) -> DataFrame:
-    """Every matched pair plus every unmatched deduplicated row of either side.
-
-    Unless ``max_pairs`` is None, one aggregate job first looks for hot key
-    groups; when there are none the plan is the plain full outer join.
-    """
-    hot = None
-    if max_pairs is not None:
-        found = hot_keys(staged_portal, staged_ledger, max_pairs)
-        if not found.isEmpty():
-            hot = checkpointed(found)
-    return reconcile_sides(ledger_side(staged_ledger), portal_side(staged_portal), lookup_supplier(staged_ledger), hot)
+def all_invoices(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFrame:
+    """Every matched pair plus every unmatched deduplicated row of either side."""
+    return reconcile_sides(ledger_side(staged_ledger), portal_side(staged_portal), lookup_supplier(staged_ledger))
 
 
 def has_ledger_side() -> Column:

@@ -10,7 +10,9 @@ from ledgerlink.functions.parse import LEDGER_DATE_PREFIX
 from ledgerlink.functions.text import strip_whitespace
 from ledgerlink.operators import staging
 from ledgerlink.plans.reference_sql import WS, with_staged
+from ledgerlink.session import job_dir
 from ledgerlink.sources import exports, tables
+from ledgerlink.sources.staged import replace_table
 
 
 def export_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,13 +28,13 @@ WHERE NOT contains(path, '/') AND suffix(path, '.csv')
 
 
 def portal_from_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged portal rows parsed from every export file a run reads."""
-    return exports.parse_exports(tables.export_files(spark, folder))
+    """Replace the staged portal table by the rows of every export file a run reads."""
+    return replace_table(exports.parse_exports(tables.export_files(spark, folder)), f"{job_dir(spark, 'ingest')}/portal")
 
 
 def ledger_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged ledger rows: data rows of the sheets a run reads, as seven stripped texts."""
-    return staging.stage_ledger_sheets(tables.ledger_sheet_rows(spark, folder))
+    """Replace the staged ledger table by the data rows of the sheets a run reads, as seven stripped texts."""
+    return replace_table(staging.stage_ledger_sheets(tables.ledger_sheet_rows(spark, folder)), f"{job_dir(spark, 'ingest')}/ledger")
 
 
 INGEST_LEDGER_SHEETS_SQL = with_staged(

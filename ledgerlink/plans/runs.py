@@ -1,8 +1,8 @@
 """Whole-job queries over a folder of stored feeds.
 
 Each writes a complete run (staged feeds, five published results, manifest)
-into a new folder under the session's shared checkpoint folder and returns
-rows read back from what it wrote.
+into a new folder under the session's shared checkpoint folder, replaces the
+staged feeds of the job's last run, and returns rows read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink.operators import staging
 from ledgerlink.plans import pipeline
-from ledgerlink.session import work_dir
+from ledgerlink.session import job_dir
 from ledgerlink.sources import exports, tables
 
 # Columns of the staged portal table: the four fields plus their provenance.
@@ -21,12 +21,11 @@ STAGED_PORTAL_COLUMNS = ("gstin", "number", "date", "value", "export_file", "rec
 # many are exceptions and what share of the ledger total the gap is.
 EXAMPLE_REPORT_SQL = """
 SELECT s.supplier, s.gstin,
-       count(m.gstin) AS matched_rows,
+       coalesce(m.matched_rows, 0) AS matched_rows,
        s.tally_invoice_not_matched_total, s.gst_invoice_not_matched_total, s.ptg_diff
 FROM not_matched_invoices_stats s
-LEFT JOIN invoices_matched m
+LEFT JOIN (SELECT supplier, gstin, count(*) AS matched_rows FROM invoices_matched GROUP BY supplier, gstin) m
   ON m.gstin = s.gstin AND m.supplier <=> s.supplier
-GROUP BY s.supplier, s.gstin, s.tally_invoice_not_matched_total, s.gst_invoice_not_matched_total, s.ptg_diff
 """
 
 
@@ -38,7 +37,7 @@ def staged_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 def run_from_tables(spark: SparkSession, folder: str, job: str = "reconcile") -> pipeline.Run:
     portal, ledger = staged_feeds(spark, folder)
-    return pipeline.run_reconciliation(spark, portal, ledger, work_dir(spark, job))
+    return pipeline.run_reconciliation(spark, portal, ledger, job_dir(spark, job))
 
 
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +50,7 @@ def reconcile_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job with the portal feed parsed from the raw export files."""
     portal = exports.parse_exports(tables.export_files(spark, folder))
     ledger = staging.stage_ledger_sheets(tables.ledger_sheet_rows(spark, folder))
-    run = pipeline.run_reconciliation(spark, portal, ledger, work_dir(spark, "reconcile-from-exports"))
+    run = pipeline.run_reconciliation(spark, portal, ledger, job_dir(spark, "reconcile-from-exports"))
     return spark.read.parquet(f"{run.folder}/work/all_invoices")
 
 

@@ -2,12 +2,13 @@
 
 Intermediate tables (checkpoints, staged feeds, stand-in files, streaming
 state) go to the folder the cluster names in ``spark.checkpoint.dir``, which
-every executor can reach. Only when a session has none (a laptop or a test)
-is a fresh local folder created and registered.
+every executor can reach. Only a local session (a laptop or a test) may have
+none; a fresh local folder is then created and registered.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -58,8 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="ledgerlink-ckpt-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if re.fullmatch(r"local(\[.*\])?", sc.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="ledgerlink-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -69,15 +73,23 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerlink/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder that all runs of ``job`` share, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/ledgerlink/{job}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written as a Parquet table in the shared checkpoint folder and read back.
 
     The lineage is cut like ``DataFrame.checkpoint`` does, but the rows are
     stored columnar and compressed instead of as serialized objects, which is
     much faster for wide or large intermediate tables. Partitioning is not
-    preserved; callers keep whatever they need as columns.
+    preserved; callers keep whatever they need as columns. The table is
+    removed when the session's process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/ledgerlink-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)

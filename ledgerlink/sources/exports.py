@@ -15,7 +15,6 @@ only at the start of a field, and CRLF, CR or LF ending a record.
 
 from __future__ import annotations
 
-import glob as _glob
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,8 +142,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Only names matching the read rule are listed: the glob keeps the scan to
     the folder itself (no subfolders) and to ``.csv`` names not starting with
-    ``~``, ``_`` or ``.``. Each file becomes one row, decoded as UTF-8.
+    ``~``, ``_`` or ``.``. A folder without such files gives no rows. Each file becomes one row, decoded as UTF-8.
     """
-    pattern = f"{_glob.escape(folder.rstrip('/'))}/[!~_.]*.csv"
-    df = spark.read.text(pattern, wholetext=True)
+    df = spark.read.text(folder, wholetext=True, pathGlobFilter="[!~_.]*.csv")
     return df.select(decoded_name(F.col("_metadata.file_name")).alias("path"), F.col("value").alias("content"))

@@ -23,6 +23,7 @@ key groups; the snapshots are read and rewritten whole.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +32,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlink.operators import reconcile, summaries
 from ledgerlink.operators.dedupe import dedupe_portal, lookup_supplier
 from ledgerlink.plans import pipeline
+from ledgerlink.sources.files import read_text, replace_text
 
 POINTER = "_COMMITTED"
 SURVIVOR_COLUMNS = ("number", "gstin", "date", "value")
 _KEYS = ("_kg", "_kd", "_ka")
-# Affected key groups up to this count are broadcast to the joins of a batch.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _read_pointer(spark: SparkSession, out: str) -> dict | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{out}/{POINTER}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())
-    finally:
-        stream.close()
+    text = read_text(spark, f"{out}/{POINTER}")
+    return json.loads(text) if text else None
 
 
 def committed_result(spark: SparkSession, out: str, table: str = "all_invoices") -> DataFrame:
@@ -87,14 +78,16 @@ def apply_batch(
     out: str,
     batch_id: int,
     exception_totals: bool = False,
+    publish: Callable[[str], None] | None = None,
 ) -> str | None:
     """Merge one batch of staged portal rows; returns the new snapshot folder.
 
     ``ledger`` is the prepared ledger side (``reconcile.ledger_side``) and
     ``names`` the supplier names (``lookup_supplier``). With
     ``exception_totals`` the snapshot also holds the per-supplier exception
-    totals of the new result. Returns None when the batch was already
-    committed.
+    totals of the new result. ``publish`` is called with the snapshot's folder
+    before the batch is committed, so a stop in between repeats both. Returns
+    None when the batch was already committed.
     """
     pointer = _read_pointer(spark, out)
     if pointer is not None and pointer["batch"] >= batch_id:
@@ -124,10 +117,6 @@ def apply_batch(
         keys = _survivor_keys(touched_old).unionByName(_survivor_keys(touched_new)).distinct()
         keys.write.mode("overwrite").parquet(f"{folder}/affected")
         affected = spark.read.parquet(f"{folder}/affected")
-        # At most two key groups per number of the batch; broadcast them only
-        # when that count is small enough, else let the joins shuffle.
-        if affected.count() <= MAX_BROADCAST_KEYS:
-            affected = F.broadcast(affected)
         por_all = reconcile.portal_side(survivors, deduplicated=True)
         por = por_all.join(
             affected,
@@ -151,7 +140,9 @@ def apply_batch(
         stored = spark.read.parquet(f"{folder}/all_invoices")
         totals = summaries.not_matched_invoices_stats(reconcile.invoices_not_matched(stored))
         totals.write.mode("overwrite").parquet(f"{folder}/not_matched_invoices_stats")
-    pipeline.write_text(spark, f"{out}/{POINTER}", json.dumps({"batch": batch_id, "folder": folder}))
+    if publish is not None:
+        publish(folder)
+    replace_text(spark, f"{out}/{POINTER}", json.dumps({"batch": batch_id, "folder": folder}))
     return folder
 
 
@@ -167,8 +158,9 @@ def maintain_by_key_group(
     """Keep ``all_invoices`` current while portal rows arrive, re-reconciling
     only the key groups each micro-batch touches.
 
-    With ``publish`` each committed snapshot is also published as the five
-    sorted result datasets under ``published/batch_<id>``.
+    With ``publish`` each snapshot is also published as the five sorted result
+    datasets under ``published/batch_<id>``. The staged rows of all batches
+    are the table ``staged/portal``.
     """
     out = out.rstrip("/")
     spark = arrivals.sparkSession
@@ -180,12 +172,17 @@ def maintain_by_key_group(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        folder = apply_batch(session, to_staged(batch), ledger, names, out, batch_id, exception_totals)
-        if publish and folder is not None:
-            stamp = f"batch_{batch_id:010d}"
+        stamp = f"batch_{batch_id:010d}"
+
+        def publish_snapshot(folder: str) -> None:
             run = pipeline.Run(folder=f"{out}/published/{stamp}", stamp=stamp)
             pipeline.publish_results(session, session.read.parquet(f"{folder}/all_invoices"), run)
 
+        # Every staged row is kept, also those that deduplication drops.
+        staged = f"{out}/staged/portal/batch={batch_id:010d}"
+        to_staged(batch).write.mode("overwrite").parquet(staged)
+        apply_batch(session, session.read.parquet(staged), ledger, names, out, batch_id, exception_totals, publish_snapshot if publish else None)
+
     return (
         arrivals.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)

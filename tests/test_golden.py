@@ -50,10 +50,3 @@ def test_summaries(spark):
     cols = nm.columns
     assert _bag(nm) == Counter(golden.typed(r, cols) for r in golden.rows(golden.NOT_MATCHED_STATS_CSV))
 
-
-def test_hot_key_route_gives_the_same_rows(spark):
-    """Every key group forced through the token route, and none."""
-    expected = Counter(golden.typed(r, list(ALL_INVOICES_COLUMNS)) for r in golden.rows(golden.ALL_INVOICES_CSV))
-    for max_pairs in (0, None):
-        got = all_invoices(golden.staged_portal(spark), golden.staged_ledger(spark), max_pairs=max_pairs)
-        assert _bag(got) == expected

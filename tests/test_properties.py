@@ -150,9 +150,7 @@ def frames(spark, ledger, portal):
 def test_reconciliation_matches_model(spark, ledger, portal):
     led, por, raw_ledger, raw_portal = frames(spark, ledger, portal)
     want = model(raw_ledger, raw_portal)
-    for max_pairs in (None, 0):
-        got = Counter(tuple(r) for r in reconcile.all_invoices(por, led, max_pairs=max_pairs).collect())
-        assert got == want
+    assert Counter(tuple(r) for r in reconcile.all_invoices(por, led).collect()) == want
 
 
 def test_laws_on_stored_feeds(spark, data_root):
