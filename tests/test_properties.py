@@ -184,7 +184,13 @@ def test_laws_on_stored_feeds(spark, data_root):
 def test_plan_has_no_cartesian_or_python(spark, data_root):
     from ledgerlink.plans import reconciliation
 
-    plan = reconciliation.reconciled(spark, str(data_root / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    # The plan for feeds too large to broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reconciliation.reconciled(spark, str(data_root / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "SortMergeJoin" in plan
