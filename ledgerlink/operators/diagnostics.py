@@ -27,6 +27,7 @@ from ledgerlink.operators import rule_join
 from ledgerlink.operators.dedupe import LEDGER_SURVIVOR_ORDER, PORTAL_SURVIVOR_ORDER, dedupe_portal
 from ledgerlink.operators.reconcile import has_ledger_side, has_portal_side, number_rule, unmatched_sides
 from ledgerlink.operators.staging import normalize_ledger
+from ledgerlink.session import checkpointed
 
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,59 +76,42 @@ def ledger_duplicate_vouchers(staged_ledger: DataFrame) -> DataFrame:
     )
 
 
-def _counterparts(staged_portal: DataFrame, staged_ledger: DataFrame, raw_amount: bool = False):
-    led, por = unmatched_sides(staged_portal, staged_ledger, raw_amount)
-    pairs = rule_join.rule_pairs(led, por, ["l_gstin"], ["p_gstin"])
-    return led, por, pairs
-
-
 def exceptions_by_reason(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFrame:
-    """Why each unmatched row did not match: amount, date, both, unknown supplier or none."""
-    led, por, pairs = _counterparts(staged_portal, staged_ledger)
-    flags = pairs.select(
-        "ledger_invoice_number",
-        "gst_invoice_number",
-        (F.col("tally_date") == F.col("gst_date")).alias("same_date"),
-        (F.col("tally_gross_total") == F.col("gst_invoice_value")).alias("same_amount"),
-    )
-
-    def reasons(key: str) -> DataFrame:
-        return flags.groupBy(key).agg(
-            F.bool_or("same_date").alias("_d"), F.bool_or("same_amount").alias("_a")
-        )
+    """Why each unmatched row did not match: amount, date, both, unknown supplier or none.
 
-    known = staged_ledger.select(F.col("gstin").alias("_known")).distinct()
-
-    def reason(unknown: Column) -> Column:
-        return (
-            F.when(F.col("_d"), "amount")
-            .when(F.col("_a"), "date")
-            .when(F.col("_d").isNotNull(), "date_and_amount")
-            .when(unknown, "unknown_supplier")
-            .otherwise("no_counterpart")
-        )
-
-    l_out = led.join(reasons("ledger_invoice_number"), "ledger_invoice_number", "left").select(
-        F.lit("ledger").alias("side"),
-        F.col("ledger_invoice_number").alias("invoice_number"),
-        F.col("l_gstin").alias("gstin"),
-        reason(F.lit(False)).alias("reason"),
-    )
-    p_with = por.join(reasons("gst_invoice_number"), "gst_invoice_number", "left").join(
-        known, F.col("p_gstin") == F.col("_known"), "left"
-    )
-    p_out = p_with.select(
-        F.lit("portal").alias("side"),
-        F.col("gst_invoice_number").alias("invoice_number"),
-        F.col("p_gstin").alias("gstin"),
-        reason(F.col("_known").isNull()).alias("reason"),
+    A row's counterparts are the unmatched rows of the other side with its
+    GSTIN and a number that satisfies a rule. Only whether one exists matters,
+    so each test is a semi join: first among rows of the same date, then of
+    the same amount, then of the whole supplier.
+    """
+    led, por = (checkpointed(side) for side in unmatched_sides(staged_portal, staged_ledger))
+    tests = {
+        "amount": (["l_gstin", "tally_date"], ["p_gstin", "gst_date"]),
+        "date": (["l_gstin", "tally_gross_total"], ["p_gstin", "gst_invoice_value"]),
+        "date_and_amount": (["l_gstin"], ["p_gstin"]),
+    }
+    l_out = led.select(F.col("ledger_invoice_number").alias("invoice_number"), F.col("l_gstin").alias("gstin"))
+    p_out = por.select(F.col("gst_invoice_number").alias("invoice_number"), F.col("p_gstin").alias("gstin"))
+    for reason, (led_keys, por_keys) in tests.items():
+        l_ids, p_ids = rule_join.paired_ids(led, por, led_keys, por_keys)
+        l_out = l_out.join(l_ids.toDF("invoice_number").withColumn(reason, F.lit(reason)), "invoice_number", "left")
+        p_out = p_out.join(p_ids.toDF("invoice_number").withColumn(reason, F.lit(reason)), "invoice_number", "left")
+    known = staged_ledger.select("gstin").distinct().withColumn("_known", F.lit("no_counterpart"))
+    p_out = p_out.join(known, "gstin", "left")
+
+    def result(rows: DataFrame, side: str, otherwise: list[Column]) -> DataFrame:
+        reason = F.coalesce(*tests, *otherwise).alias("reason")
+        return rows.select(F.lit(side).alias("side"), "invoice_number", "gstin", reason)
+
+    return result(l_out, "ledger", [F.lit("no_counterpart")]).unionByName(
+        result(p_out, "portal", [F.col("_known"), F.lit("unknown_supplier")])
     )
-    return l_out.unionByName(p_out)
 
 
 def near_miss_pairs(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFrame:
     """Unmatched pairs of one supplier whose numbers agree but date or amount does not."""
-    _, _, pairs = _counterparts(staged_portal, staged_ledger)
+    led, por = (checkpointed(side) for side in unmatched_sides(staged_portal, staged_ledger))
+    pairs = rule_join.rule_pairs(led, por, ["l_gstin"], ["p_gstin"])
     return pairs.select(
         "ledger_invoice_number",
         "gst_invoice_number",

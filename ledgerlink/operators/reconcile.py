@@ -15,6 +15,8 @@ so the same plan serves every size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,20 @@ ALL_INVOICES_COLUMNS = DETAIL_COLUMNS + ("number_mismatch",)
 LONG_NUMBER = 16
 
 
-def ledger_side(staged_ledger: DataFrame, raw_amount: bool = False) -> DataFrame:
+def ledger_side(
+    staged_ledger: DataFrame, raw_amount: bool = False, deduplicated: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Deduplicated, typed ledger rows with their rule keys, ready to join.
 
-    With ``raw_amount`` the unrounded gross total is kept as ``ledger_amount``.
+    With ``raw_amount`` the unrounded gross total is kept as ``ledger_amount``;
+    ``deduplicated`` says the rows are survivors already, whose columns
+    ``keep`` then pass through.
     """
-    typed = normalize_ledger(dedupe_ledger(staged_ledger))
+    typed = normalize_ledger(staged_ledger if deduplicated else dedupe_ledger(staged_ledger))
     l = F.col("tally_invoice_number")
     extra = [parse_amount(F.col("gross_total")).alias("ledger_amount")] if raw_amount else []
     return typed.select(
+        *keep,
         *extra,
         F.col("gstin").alias("l_gstin"),
         F.col("supplier").alias("l_supplier"),
@@ -67,16 +74,20 @@ def ledger_side(staged_ledger: DataFrame, raw_amount: bool = False) -> DataFrame
     )
 
 
-def portal_side(staged_portal: DataFrame, raw_amount: bool = False, deduplicated: bool = False) -> DataFrame:
+def portal_side(
+    staged_portal: DataFrame, raw_amount: bool = False, deduplicated: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Deduplicated, typed portal rows with their rule keys, ready to join.
 
     With ``raw_amount`` the unrounded value is kept as ``portal_amount``;
-    ``deduplicated`` says the rows already hold one row per number.
+    ``deduplicated`` says the rows are survivors already, whose columns
+    ``keep`` then pass through.
     """
     typed = normalize_portal(staged_portal if deduplicated else dedupe_portal(staged_portal))
     p = F.col("gst_invoice_number")
     extra = [parse_amount(F.col("value")).alias("portal_amount")] if raw_amount else []
     return typed.select(
+        *keep,
         *extra,
         F.col("gstin").alias("p_gstin"),
         "gst_invoice_number",

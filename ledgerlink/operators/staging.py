@@ -8,6 +8,8 @@ NULLs that only the outer join produces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,15 @@ def workbook_is_read(name: Column) -> Column:
     return name.endswith(".xlsx") & ~name.startswith("~") & ~F.contains(name, F.lit("/"))
 
 
-def stage_ledger_sheets(sheet_rows: DataFrame, first_row: int = FIRST_DATA_ROW) -> DataFrame:
+def stage_ledger_sheets(
+    sheet_rows: DataFrame, first_row: int = FIRST_DATA_ROW, keep: Sequence[str] = ()
+) -> DataFrame:
     """Data rows of decoded purchase-register sheets as seven stripped texts.
 
     ``sheet_rows`` has one row per sheet row with ``workbook``, ``sheet_row``,
     ``last_row`` and the cells A to G. Rows ``first_row <= sheet_row < last_row``
     of workbooks that a run reads are kept; an empty cell becomes ``'None'``.
+    Further columns named in ``keep`` pass through.
     """
     kept = sheet_rows.where(
         workbook_is_read(F.col("workbook"))
@@ -53,6 +58,7 @@ def stage_ledger_sheets(sheet_rows: DataFrame, first_row: int = FIRST_DATA_ROW)
         "workbook",
         "sheet_row",
         *[staged_text(F.col(c), "None").alias(c) for c in LEDGER_CELLS],
+        *keep,
     )
 
 

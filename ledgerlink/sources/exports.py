@@ -15,10 +15,10 @@ only at the start of a field, and CRLF, CR or LF ending a record.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.parse import portal_date_or_null
 from ledgerlink.functions.text import strip_whitespace
 from ledgerlink.sources.files import decoded_name
 
@@ -36,6 +36,9 @@ FIELD_IN_RECORD = rf"({FIELD})(?:,|$)"
 HEADER_FIELDS = {0: "GSTIN of supplier", 1: "Invoice number", 3: "Invoice Date", 4: "Invoice Value"}
 RECIPIENT_LABEL = "GSTIN of recipient"
 
+# Export names that tell the registration and the return period.
+EXPORT_NAME = r"(?s)^GSTR2A_([^_]*)_([^_]*)_.*$"
+
 # Fields of a data record that the staged portal table keeps, by position.
 STAGED_FIELDS = {"gstin": 0, "number": 1, "date": 3, "value": 4}
 
@@ -137,6 +140,42 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     return sel.join(groups, ["_digest", "_len"]).select("path", "same_as", F.col("copies").cast("bigint"))
 
 
+def period_coverage(files: DataFrame, expected_periods: DataFrame) -> DataFrame:
+    """Per registration and return period, whether its export was downloaded.
+
+    ``expected_periods`` lists (recipient, period). A period also appears when
+    a selected file is named for it, or when a file of the recipient holds
+    invoices of that month: one file may cover several months. It is missing
+    when it is expected and neither a file nor a record was found.
+    """
+    sel = select_export_files(files)
+
+    def named(path: Column, part: int) -> Column:
+        return F.regexp_extract(path, EXPORT_NAME, part)
+
+    of_form = F.regexp_like("path", F.lit(EXPORT_NAME))
+    month = F.date_format(portal_date_or_null(F.col("date")), "MMyyyy")
+    path = F.col("path")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    found = sel.where(of_form).select(
+        named(path, 1).alias("recipient"), named(path, 2).alias("period"),
+        F.lit(False).alias("expected"), one.alias("files"), none.alias("records"),
+    )
+    records = parse_exports(sel.where(of_form)).select(
+        named(path, 1).alias("recipient"), month.alias("period"),
+        F.lit(False).alias("expected"), none.alias("files"), one.alias("records"),
+    )
+    listed = expected_periods.select(
+        "recipient", "period", F.lit(True).alias("expected"), none.alias("files"), none.alias("records")
+    )
+    every = listed.unionByName(found).unionByName(records.where(F.col("period").isNotNull()))
+    return (
+        every.groupBy("recipient", "period")
+        .agg(F.bool_or("expected").alias("expected"), F.sum("files").alias("files"), F.sum("records").alias("records"))
+        .withColumn("missing", F.col("expected") & (F.col("files") == 0) & (F.col("records") == 0))
+    )
+
+
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in an export folder as ``path`` (the file name) and ``content``.
 

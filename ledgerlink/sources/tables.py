@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 PORTAL_RECORDS = "portal_invoices"
 LEDGER_SHEET_ROWS = "ledger_rows"
 EXPORT_FILES = "portal_exports"
+TAX_ENTRIES = "ledger_tax_entries"
+RETURN_PERIODS = "return_periods"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +33,13 @@ def ledger_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw portal export files: path under the export folder and whole content."""
     return read_table(spark, folder, EXPORT_FILES)
+
+
+def tax_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax and rounding lines of the ledger's vouchers, one per account booked."""
+    return read_table(spark, folder, TAX_ENTRIES)
+
+
+def return_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations and the return periods for which an export is expected."""
+    return read_table(spark, folder, RETURN_PERIODS)

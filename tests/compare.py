@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("portal_invoices", "ledger_rows", "portal_exports")
+TABLES = ("portal_invoices", "ledger_rows", "portal_exports", "ledger_tax_entries", "return_periods")
 
 
 def normalize(v):

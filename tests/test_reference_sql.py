@@ -9,7 +9,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ledgerlink.plans import diagnostics, ingest, number_rules, reconciliation
+from ledgerlink.plans import diagnostics, ingest, number_rules, reconciliation, reviews
 from tests.compare import bag, diff_report, duckdb_rows
 
 CORE = {
@@ -21,6 +21,8 @@ CORE = {
     "all_invoices": (reconciliation.reconciled, reconciliation.ALL_INVOICES_SQL),
     "all_invoices_stats": (reconciliation.all_stats, reconciliation.ALL_INVOICES_STATS_SQL),
     "not_matched_invoices_stats": (reconciliation.not_matched_stats, reconciliation.NOT_MATCHED_INVOICES_STATS_SQL),
+    "ledger_correction_list": (reviews.ledger_corrections, reviews.LEDGER_CORRECTION_LIST_SQL),
+    "reconcile_taxes": (reviews.tax_reconciliation, reviews.RECONCILE_TAXES_SQL),
 }
 
 OTHERS = {
@@ -69,14 +71,14 @@ OTHERS = {
 
 
 def _check(spark, folder, fn, sql):
-    df = fn(spark, str(folder))
     try:
         cols, rows = duckdb_rows(folder, sql)
     except (duckdb.ConversionException, duckdb.InvalidInputException):
         # A staged value that cannot be typed: the query must stop, not guess.
         with pytest.raises(Exception, match="cannot read"):
-            df.collect()
+            fn(spark, str(folder)).collect()
         return
+    df = fn(spark, str(folder))
     got = bag(df.collect())
     assert df.columns == cols
     want = bag(rows)
