@@ -4,20 +4,21 @@ A new micro-batch of portal rows can only change the deduplication survivor
 of its own invoice numbers, and a survivor only takes part in the key group
 (GSTIN, date, rounded amount) it belongs to. So each micro-batch:
 
-1. merges the batch into the survivors table (one row per number), keeping
-   the least row per number as deduplication does;
-2. collects the affected key groups: those of the previous and of the new
-   survivors of the batch's numbers;
+1. finds the new survivors of the batch's numbers, by comparing its rows with
+   the earlier survivors of the same numbers, as deduplication does;
+2. collects the affected key groups: those of the earlier and of the new
+   survivors of these numbers;
 3. re-reconciles only those key groups against the ledger side, which is
    deduplicated and typed once when the stream starts;
 4. replaces the rows of those key groups in the result.
 
-Every micro-batch writes a complete new snapshot (survivors and result) under
-``state/batch_<id>`` and then commits it by rewriting a small pointer file;
-readers and the next batch follow the pointer. A batch that runs again after
-a failure starts from the last committed snapshot; a batch already committed
-is skipped. The shuffles of a batch are over its own numbers and the affected
-key groups; the snapshots are read and rewritten whole.
+The result is stored by month of the invoice date, and a batch writes only the
+months it changes, besides the survivors of its own numbers. All of it goes to
+a new folder, ``state/batch_<id>``. A small pointer file then commits it: it
+names the folder that holds the current rows of each month, and those with
+survivors. Readers and the next batch follow the pointer. A batch that runs
+again after a failure starts from the last committed state; a batch already
+committed is skipped.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlink.functions.rules import portal_rule_keys
 from ledgerlink.operators import reconcile, summaries
 from ledgerlink.operators.dedupe import dedupe_portal, lookup_supplier
 from ledgerlink.plans import pipeline
@@ -36,7 +38,14 @@ from ledgerlink.sources.files import read_text, replace_text
 
 POINTER = "_COMMITTED"
 SURVIVOR_COLUMNS = ("number", "gstin", "date", "value")
+SURVIVORS = ", ".join(f"{c} string" for c in SURVIVOR_COLUMNS)
+RESULT = (
+    "supplier string, gstin string, gst_date date, tally_date date, gst_invoice_number string, tally_invoice_number string, "
+    "tally_invoice_value double, tally_gross_total double, gst_invoice_value double, number_mismatch boolean"
+)
 _KEYS = ("_kg", "_kd", "_ka")
+# Survivors of this many batches are merged into one folder, so that their number stays small.
+MERGED_BATCHES = 64
 
 
 def _read_pointer(spark: SparkSession, out: str) -> dict | None:
@@ -44,12 +53,22 @@ def _read_pointer(spark: SparkSession, out: str) -> dict | None:
     return json.loads(text) if text else None
 
 
+def _stored(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    """The rows of all ``folders``; none if there are no folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _months(spark: SparkSession, months: dict[str, str]) -> DataFrame:
+    """The result rows of these months, given the folder that holds each."""
+    return _stored(spark, RESULT, [f"{folder}/all_invoices/month={month}" for month, folder in months.items()])
+
+
 def committed_result(spark: SparkSession, out: str, table: str = "all_invoices") -> DataFrame:
-    """A table (``all_invoices`` by default) of the last committed snapshot."""
+    """A table (``all_invoices`` by default) as of the last committed batch."""
     pointer = _read_pointer(spark, out.rstrip("/"))
     if pointer is None:
-        raise FileNotFoundError(f"no committed snapshot under {out}")
-    return spark.read.parquet(f"{pointer['folder']}/{table}")
+        raise FileNotFoundError(f"no batch is committed under {out}")
+    return _months(spark, pointer["months"]) if table == "all_invoices" else spark.read.parquet(f"{pointer['folder']}/{table}")
 
 
 def _row_key(all_inv: DataFrame) -> DataFrame:
@@ -63,6 +82,14 @@ def _row_key(all_inv: DataFrame) -> DataFrame:
     )
 
 
+def _month(date: Column) -> Column:
+    return F.year(date) * 100 + F.month(date)
+
+
+def _month_list(rows: DataFrame, month: Column) -> list[str]:
+    return [str(r[0]) for r in rows.select(month).distinct().collect()]
+
+
 def _survivor_keys(survivors: DataFrame) -> DataFrame:
     typed = reconcile.portal_side(survivors, deduplicated=True)
     return typed.select(
@@ -70,6 +97,14 @@ def _survivor_keys(survivors: DataFrame) -> DataFrame:
     )
 
 
+def _portal_rows(all_inv: DataFrame) -> DataFrame:
+    """The prepared portal side that these result rows were made from."""
+    rows = all_inv.where(reconcile.has_portal_side()).select(
+        F.col("gstin").alias("p_gstin"), "gst_invoice_number", "gst_date", "gst_invoice_value"
+    )
+    return rows.distinct().withColumns(portal_rule_keys(F.col("gst_invoice_number")))
+
+
 def apply_batch(
     spark: SparkSession,
     staged_batch: DataFrame,
@@ -78,53 +113,45 @@ def apply_batch(
     out: str,
     batch_id: int,
     exception_totals: bool = False,
-    publish: Callable[[str], None] | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> str | None:
-    """Merge one batch of staged portal rows; returns the new snapshot folder.
+    """Merge one batch of staged portal rows; returns the folder of its changes.
 
     ``ledger`` is the prepared ledger side (``reconcile.ledger_side``) and
     ``names`` the supplier names (``lookup_supplier``). With
-    ``exception_totals`` the snapshot also holds the per-supplier exception
-    totals of the new result. ``publish`` is called with the snapshot's folder
+    ``exception_totals`` the folder also holds the per-supplier exception
+    totals of the new result. ``publish`` is called with the new result
     before the batch is committed, so a stop in between repeats both. Returns
     None when the batch was already committed.
     """
     pointer = _read_pointer(spark, out)
     if pointer is not None and pointer["batch"] >= batch_id:
         return None
-    rows = staged_batch.select(*SURVIVOR_COLUMNS)
     first = pointer is None
-    if first:
-        old_survivors = rows.limit(0)
-    else:
-        old_survivors = spark.read.parquet(f"{pointer['folder']}/survivors")
-        old_result = spark.read.parquet(f"{pointer['folder']}/all_invoices")
+    months, survivors = ({}, []) if first else (pointer["months"], pointer["survivors"])
+    folder = f"{out}/state/batch_{batch_id:010d}"
 
-    numbers = rows.select("number").distinct()
-    touched_old = old_survivors.join(numbers, "number", "left_semi")
-    touched_new = dedupe_portal(touched_old.unionByName(rows)).select(*SURVIVOR_COLUMNS)
-    survivors = old_survivors.join(numbers, "number", "left_anti").unionByName(touched_new)
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    folder = f"{out}/state/batch_{batch_id:010d}"
-    survivors.write.mode("overwrite").parquet(f"{folder}/survivors")
-    survivors = spark.read.parquet(f"{folder}/survivors")
+    rows = staged_batch.select(*SURVIVOR_COLUMNS)
+    numbers = rows.select("number").distinct()
+    earlier = _stored(spark, SURVIVORS, survivors).join(numbers, "number", "left_semi")
+    before = stored(dedupe_portal(earlier).select(*SURVIVOR_COLUMNS), "replaced")
+    after = stored(dedupe_portal(before.unionByName(rows)).select(*SURVIVOR_COLUMNS), "survivors")
+    por = reconcile.portal_side(after, deduplicated=True)
 
     if first:
         # Nothing committed yet: the whole reconciliation of this batch.
-        por = reconcile.portal_side(survivors, deduplicated=True)
+        changed: list[str] = []
         result = reconcile.reconcile_sides(ledger, por, names)
     else:
-        keys = _survivor_keys(touched_old).unionByName(_survivor_keys(touched_new)).distinct()
-        keys.write.mode("overwrite").parquet(f"{folder}/affected")
-        affected = spark.read.parquet(f"{folder}/affected")
-        por_all = reconcile.portal_side(survivors, deduplicated=True)
-        por = por_all.join(
-            affected,
-            (por_all["p_gstin"] == affected["_kg"])
-            & (por_all["gst_date"] == affected["_kd"])
-            & (por_all["gst_invoice_value"] == affected["_ka"]),
-            "left_semi",
-        )
+        affected = stored(_survivor_keys(before).unionByName(_survivor_keys(after)).distinct(), "affected")
+        changed = _month_list(affected, _month(F.col("_kd")))
+        old = _row_key(_months(spark, {m: months[m] for m in changed if m in months}))
+        others = _portal_rows(old.join(affected, list(_KEYS), "left_semi"))
+        others = others.join(after, F.col("gst_invoice_number") == F.col("number"), "left_anti")
         led = ledger.join(
             affected,
             (ledger["l_gstin"] == affected["_kg"])
@@ -132,17 +159,24 @@ def apply_batch(
             & (ledger["tally_gross_total"] == affected["_ka"]),
             "left_semi",
         )
-        fresh = reconcile.reconcile_sides(led, por, names)
-        kept = _row_key(old_result).join(affected, list(_KEYS), "left_anti").drop(*_KEYS)
-        result = kept.unionByName(fresh)
-    result.write.mode("overwrite").parquet(f"{folder}/all_invoices")
+        fresh = reconcile.reconcile_sides(led, stored(others.unionByName(por), "portal_side"), names)
+        result = old.join(affected, list(_KEYS), "left_anti").drop(*_KEYS).unionByName(fresh)
+    # Rebalancing gives each month few files, and a large month several tasks.
+    by_month = result.withColumn("month", _month(F.coalesce("gst_date", "tally_date"))).hint("rebalance", F.col("month"))
+    by_month.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/all_invoices")
+    written = _month_list(spark.read.schema(f"{RESULT}, month int").parquet(f"{folder}/all_invoices"), F.col("month"))
+    months = {m: f for m, f in months.items() if m not in changed} | dict.fromkeys(written, folder)
+
     if exception_totals:
-        stored = spark.read.parquet(f"{folder}/all_invoices")
-        totals = summaries.not_matched_invoices_stats(reconcile.invoices_not_matched(stored))
-        totals.write.mode("overwrite").parquet(f"{folder}/not_matched_invoices_stats")
+        stored(summaries.not_matched_invoices_stats(reconcile.invoices_not_matched(_months(spark, months))), "not_matched_invoices_stats")
     if publish is not None:
-        publish(folder)
-    replace_text(spark, f"{out}/{POINTER}", json.dumps({"batch": batch_id, "folder": folder}))
+        publish(_months(spark, months))
+    survivors = [*survivors, f"{folder}/survivors"]
+    if len(survivors) > MERGED_BATCHES:
+        stored(dedupe_portal(_stored(spark, SURVIVORS, survivors)).select(*SURVIVOR_COLUMNS), "all_survivors")
+        survivors = [f"{folder}/all_survivors"]
+    state = {"batch": batch_id, "folder": folder, "months": months, "survivors": survivors}
+    replace_text(spark, f"{out}/{POINTER}", json.dumps(state))
     return folder
 
 
@@ -158,7 +192,7 @@ def maintain_by_key_group(
     """Keep ``all_invoices`` current while portal rows arrive, re-reconciling
     only the key groups each micro-batch touches.
 
-    With ``publish`` each snapshot is also published as the five sorted result
+    With ``publish`` each new result is also published as the five sorted result
     datasets under ``published/batch_<id>``. The staged rows of all batches
     are the table ``staged/portal``.
     """
@@ -174,14 +208,13 @@ def maintain_by_key_group(
         session = batch.sparkSession
         stamp = f"batch_{batch_id:010d}"
 
-        def publish_snapshot(folder: str) -> None:
-            run = pipeline.Run(folder=f"{out}/published/{stamp}", stamp=stamp)
-            pipeline.publish_results(session, session.read.parquet(f"{folder}/all_invoices"), run)
+        def publish_result(all_inv: DataFrame) -> None:
+            pipeline.publish_results(session, all_inv, pipeline.Run(folder=f"{out}/published/{stamp}", stamp=stamp))
 
         # Every staged row is kept, also those that deduplication drops.
         staged = f"{out}/staged/portal/batch={batch_id:010d}"
         to_staged(batch).write.mode("overwrite").parquet(staged)
-        apply_batch(session, session.read.parquet(staged), ledger, names, out, batch_id, exception_totals, publish_snapshot if publish else None)
+        apply_batch(session, session.read.parquet(staged), ledger, names, out, batch_id, exception_totals, publish_result if publish else None)
 
     return (
         arrivals.writeStream.foreachBatch(per_batch)

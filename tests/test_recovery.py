@@ -60,7 +60,7 @@ def test_a_stop_between_publishing_and_committing_is_repaired(spark, scratch):
     names = reconcile.lookup_supplier(golden.staged_ledger(spark))
     published = []
 
-    def stop(folder: str) -> None:
+    def stop(result) -> None:
         raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
@@ -69,7 +69,7 @@ def test_a_stop_between_publishing_and_committing_is_repaired(spark, scratch):
         incremental.committed_result(spark, out)
     incremental.apply_batch(spark, golden.staged_portal(spark), ledger, names, out, 0, publish=published.append)
     assert len(published) == 1
-    assert incremental.committed_result(spark, out).count() == spark.read.parquet(f"{published[0]}/all_invoices").count()
+    assert incremental.committed_result(spark, out).count() == published[0].count()
     assert incremental.apply_batch(spark, golden.staged_portal(spark), ledger, names, out, 0, publish=published.append) is None
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.operators import reconcile
@@ -76,10 +77,12 @@ def test_maintained_reconciliation_equals_batch_after_restart(spark, scratch):
     assert len(staged_batches) == 2
 
 
-def test_key_group_maintenance_follows_batch_reconciliation(spark, scratch):
+@pytest.mark.parametrize("merged", [64, 1])
+def test_key_group_maintenance_follows_batch_reconciliation(spark, scratch, monkeypatch, merged):
     from ledgerlink.operators.dedupe import lookup_supplier
     from ledgerlink.streaming import incremental
 
+    monkeypatch.setattr(incremental, "MERGED_BATCHES", merged)
     ledger_staged = golden.staged_ledger(spark)
     ledger = reconcile.ledger_side(ledger_staged)
     names = lookup_supplier(ledger_staged)
