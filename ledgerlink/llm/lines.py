@@ -10,6 +10,9 @@ The runs compared are the shortest ones with ``min_words`` words, beginning or
 ending at each line. Together they cover every repeated run of that many words
 in full. In each interval the first place in the corpus (by document id, then
 line) keeps its lines, and later copies lose theirs.
+
+Shorter runs, down to ``SHARED_WORDS`` words, are compared in the same way, but
+count as copies only if many documents have them: notices, menus and the like.
 """
 
 from __future__ import annotations
@@ -17,11 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.tables import corpus_table
+from ledgerlink.llm.tables import ROW_KEY, corpus_table, with_row_key
 from ledgerlink.session import checkpointed
 
-# Shorter repeats are left alone: they are common phrases more often than copies.
+# Runs of so many words are copies wherever they are repeated.
 MIN_WORDS = 50
+# Shorter ones are copies if so many documents share them. Below SHARED_WORDS, a
+# common line can't be told from a phrase or a line of code.
+SHARED_WORDS = 8
+SHARED_BY = 20
 
 
 def _words(line: Column) -> Column:
@@ -29,14 +36,14 @@ def _words(line: Column) -> Column:
 
 
 def _shortest_run(words: Column, wanted: int) -> Column:
-    """How many of the first entries of ``words`` add up to ``wanted``; null if all are too few."""
+    """The first entries of ``words`` that add up to ``wanted``: their number (lines) and sum (words); null if all are too few."""
     start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
 
     def step(so_far: Column, w: Column) -> Column:
         longer = F.struct((so_far["lines"] + 1).alias("lines"), (so_far["words"] + w).alias("words"))
         return F.when(so_far["words"] >= wanted, so_far).otherwise(longer)
 
-    return F.aggregate(words, start, step, lambda s: F.when(s["words"] >= wanted, s["lines"]))
+    return F.aggregate(words, start, step, lambda s: F.when(s["words"] >= wanted, s))
 
 
 def _doubled(names: str, length: int) -> Column:
@@ -45,12 +52,31 @@ def _doubled(names: str, length: int) -> Column:
     return F.transform(first, lambda name, i: F.xxhash64(name, F.element_at(F.col(names), i + length + 1)))
 
 
+def _runs_at_each_line(wanted: int, enough: int) -> Column:
+    """The shortest runs of ``wanted`` words that begin or end at each line: first line, lines, and whether they have fewer than ``enough`` words."""
+
+    def run(first: Column, found: Column) -> Column:
+        return F.struct(first.alias("first"), found["lines"].alias("lines"), (found["words"] < enough).alias("short"))
+
+    lines = F.expr("sequence(1, size(words))")
+    after = F.transform(lines, lambda i: F.transform(F.array(_shortest_run(F.slice("words", i, wanted), wanted)), lambda s: run(i, s))[0])
+    before = F.transform(
+        lines,
+        lambda i: F.transform(
+            F.array(_shortest_run(F.reverse(F.slice("words", F.greatest(i - wanted + 1, F.lit(1)), F.least(i, F.lit(wanted)))), wanted)),
+            lambda s: run(i - s["lines"] + 1, s),
+        )[0],
+    )
+    return F.concat(after, before)
+
+
 def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """The runs to compare: name_a, name_b (128 bits together), doc_id, line (from 0) and lines."""
+    """The runs to compare: name_a, name_b (128 bits together), doc_id, row key, line (from 0), last, and short if under ``min_words``."""
     cut = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(line, r"[\t\r\f\x0B]", " ")).alias("text")))
-    runs = documents.where("text IS NOT NULL").select("doc_id", F.filter(cut, lambda x: x["text"] != "").alias("cut"))
+    runs = documents.where("text IS NOT NULL").select("doc_id", *ROW_KEY, F.filter(cut, lambda x: x["text"] != "").alias("cut"))
     runs = runs.where("size(cut) > 0").select(
         "doc_id",
+        *ROW_KEY,
         F.col("cut.at").alias("at"),
         F.transform("cut.text", _words).alias("words"),
         F.transform("cut.text", lambda x: F.xxhash64(x)).alias("a0"),
@@ -60,16 +86,8 @@ def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
     levels = (min_words - 1).bit_length()
     for k in range(levels - 1):
         runs = runs.withColumns({f"{x}{k + 1}": _doubled(f"{x}{k}", 1 << k) for x in "ab"})
-    lines = F.expr("sequence(1, size(words))")
-    after = F.transform(lines, lambda i: F.struct(i.alias("first"), _shortest_run(F.slice("words", i, min_words), min_words).alias("lines")))
-    before = F.transform(
-        lines,
-        lambda i: F.transform(
-            F.array(_shortest_run(F.reverse(F.slice("words", F.greatest(i - min_words + 1, F.lit(1)), F.least(i, F.lit(min_words)))), min_words)),
-            lambda n: F.struct((i - n + 1).alias("first"), n.alias("lines")),
-        )[0],
-    )
-    wanted = F.filter(F.array_distinct(F.concat(after, before)), lambda r: r["lines"].isNotNull())
+    lengths = sorted({min(min_words, SHARED_WORDS), min_words})
+    wanted = F.filter(F.array_distinct(F.concat(*(_runs_at_each_line(n, min_words) for n in lengths))), lambda r: r["lines"].isNotNull())
 
     def name(x: str, run: Column) -> Column:
         chosen = None
@@ -81,32 +99,44 @@ def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
 
     placed = F.transform(
         wanted,
-        lambda r: F.struct(name("a", r).alias("name_a"), name("b", r).alias("name_b"), F.element_at("at", r["first"]).alias("line"), F.element_at("at", r["first"] + r["lines"] - 1).alias("last")),
+        lambda r: F.struct(name("a", r).alias("name_a"), name("b", r).alias("name_b"), F.element_at("at", r["first"]).alias("line"), F.element_at("at", r["first"] + r["lines"] - 1).alias("last"), r["short"].alias("short")),
     )
-    return runs.select("doc_id", F.explode(placed).alias("r")).select("r.name_a", "r.name_b", "doc_id", "r.line", "r.last")
+    return runs.select("doc_id", *ROW_KEY, F.explode(placed).alias("r")).select("doc_id", *ROW_KEY, "r.*")
+
+
+def _copied_lines(keyed: DataFrame, min_words: int) -> DataFrame:
+    """Row key, doc_id and the numbers (from 0) of the row's lines that copy an earlier place in the corpus."""
+    runs = checkpointed(line_runs(keyed, min_words))
+    place, name = F.struct("doc_id", *ROW_KEY, "line"), ["name_a", "name_b", "short"]
+    found = runs.groupBy(name).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
+    found = checkpointed(found.where(F.col("places") >= F.when(F.col("short"), SHARED_BY).otherwise(2)).drop("places"))
+    # A run can stand several times in one document, so those with enough places are counted again by document.
+    often = runs.where("short").join(found.where("short").select(name), name, "left_semi").select(*name, *ROW_KEY).distinct()
+    often = often.groupBy(name).count().where(F.col("count") >= SHARED_BY).select(name)
+    first = found.where("NOT short").union(found.where("short").join(often, name, "left_semi").select(found.columns))
+    copies = runs.join(first, name).where(place > F.col("first"))
+    removed = F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last"))))
+    return copies.groupBy("doc_id", *ROW_KEY).agg(removed.alias("removed"))
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id and the numbers (from 0) of its lines that copy an earlier place in the corpus."""
-    runs = checkpointed(line_runs(documents, min_words))
-    place = F.struct("doc_id", "line")
-    first = runs.groupBy("name_a", "name_b").agg(F.min(place).alias("first"), F.max(place).alias("latest")).where("first < latest").drop("latest")
-    copies = runs.join(first, ["name_a", "name_b"]).where(place > F.col("first"))
-    removed = F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last"))))
-    return copies.groupBy("doc_id").agg(removed.alias("removed"))
+    """doc_id and the numbers (from 0) of its lines that copy an earlier place in the corpus, per row that has any."""
+    return _copied_lines(with_row_key(documents.select("doc_id", "text")), min_words).select("doc_id", "removed")
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` (doc_id, text, ...) less the later copies, with ``removed_lines`` (bigint) added.
 
     Every line that goes is still in place where the corpus first has it. Blank
-    lines do not break a run, and go with it where it is removed. Rows that share a doc_id count as
-    one document and lose no lines to each other. A null text stays null. Other
-    columns stay as they are, except one that is itself called removed_lines.
+    lines do not break a run, and go with it where it is removed. Each row is a
+    document of its own, also where ids are null or repeated. A null text stays
+    null. Other columns stay as they are, except one that is itself called
+    removed_lines.
     """
-    removed = repeated_lines(documents, min_words).select(F.col("doc_id").alias("removed_from"), F.col("removed"))
     columns = [c for c in documents.columns if c not in ("text", "removed_lines")]
-    both = documents.alias("d").join(removed.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.removed_from")), "left")
+    keyed = with_row_key(documents)
+    removed = _copied_lines(keyed.select("doc_id", "text", *ROW_KEY), min_words).select(*ROW_KEY, "removed")
+    both = keyed.alias("d").join(removed.alias("r"), [F.col(f"d.{k}") == F.col(f"r.{k}") for k in ROW_KEY], "left")
     lines = F.split(F.col("d.text"), "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("r.removed"))
     kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")

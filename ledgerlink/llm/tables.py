@@ -3,7 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlink.session import checkpointed
+
+ROW_KEY = ["row_file", "row_index"]
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``ROW_KEY``, which tell every row from all others.
+
+    The key is the row's place in its stored file, so it is the same each time
+    the table is read, also after a lost task. Rows that don't come straight
+    from files are stored first.
+    """
+    if rows._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation" or not rows.inputFiles():
+        rows = checkpointed(rows)
+    return rows.select("*", F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))

@@ -100,3 +100,16 @@ def test_only_later_copies_lose_lines(spark):
         1: (rows[0][1], 0, "kept"), 2: ("own end", 6, "kept"), 3: ("", 6, "kept"), 4: ("first\nend", 0, "kept"),
         5: (None, 0, "kept"), 6: ("", 0, "kept"), None: ("alone", 0, "kept"),
     }
+
+
+def test_short_lines_go_where_many_documents_share_them(spark):
+    notice, phrase, menu = "Please read the notice on the use of this text", "Thank you very much", "Home\nNews and weather\nContact us\nTerms of use"
+    rare = "Only a few of the documents have this one line"
+    rows = [(i, f"own text {i}\n{notice}\n{i} more\n{phrase}\n{i} words\n{menu}") for i in range(25)]
+    rows += [(100 + i, f"{rare}\nclean text {i}\n{phrase}") for i in range(19)]
+    rows += [(200, "\n".join(f"This line stands many times in one document alone\n{i}" for i in range(30))), (None, f"{notice}\nfirst"), (None, f"second\n{notice}")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, r.text) for r in got if r.doc_id is not None)
+    assert found == [(i, f"own text {i}\n{i} more\n{phrase}\n{i} words" + f"\n{menu}" * (i == 0)) for i in range(25)] + rows[25:45]
+    texts = [r.text for r in got if r.doc_id is None]
+    assert sorted(t.replace(notice, "").strip() for t in texts) == ["first", "second"] and sum(notice in t for t in texts) == 1
