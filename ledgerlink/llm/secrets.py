@@ -3,7 +3,8 @@
 Known formats are found by pattern. Everything else is judged by how well a
 public vocabulary compresses it: words and names take few tokens for their
 length, while random strings take nearly one token per one or two characters.
-Digests and identifiers look random too but are no secrets, so strings in
+A path or key name before a secret would hide it in the average, so the pieces
+between separators are judged as well as the whole string. Digests and identifiers look random too but are no secrets, so strings in
 their known shapes are passed over.
 """
 
@@ -14,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pandas as pd
 import tiktoken
@@ -33,12 +35,19 @@ RANDOM = "random"
 KINDS = [kind for kind, *_ in PATTERNS] + [RANDOM]
 
 CHARACTERS_PER_TOKEN = 2.0
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+# Long words of languages that the vocabulary knows less well come close to that.
+CHARACTERS_PER_TOKEN_OF_WORDS = 1.75
+_WORD = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_PIECE = re.compile(r"[A-Za-z0-9+]+")
+# Many short pieces in a row (numbered paths, dates) are judged only if they are long in all and hold digits.
+_LONG_PIECE = re.compile(r"[A-Za-z0-9+]{8}")
+_LONG_MIXED = re.compile(r"(?=.*[0-9]).{20}")
 _KNOWN_SHAPES = re.compile(
-    r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"  # digests
+    r"(?<![A-Za-z0-9])(?i:[0-9]{8}T[0-9]{6}Z?|[0-9a-f]{16}"  # times, 64-bit fingerprints
+    r"|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"  # digests
     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # UUIDs
-    r"|(sha(1|256|384|512)-)[A-Za-z0-9+/]+=*)"  # subresource integrity
+    r"|(sha(1|256|384|512)-)[A-Za-z0-9+/]+=*)(?![A-Za-z0-9])"  # subresource integrity
 )
 
 # How the vocabulary's own tokenizer cuts text before merging.
@@ -53,6 +62,30 @@ def _vocabulary(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _dense(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    most = CHARACTERS_PER_TOKEN_OF_WORDS if _WORD.fullmatch(string) else CHARACTERS_PER_TOKEN
+    return len(string) < most * len(vocabulary.encode_ordinary(string))
+
+
+def _looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    if not _CANDIDATE.fullmatch(string) or not re.search("[A-Za-z]", string):
+        return False
+    return bool(_LONG_PIECE.search(string) or _LONG_MIXED.match(string)) and _dense(string, vocabulary)
+
+
+def _random_parts(string: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Start and end of what looks random: the whole string, or else neighbouring pieces of it."""
+    if _looks_random(string, vocabulary):
+        return [(0, len(string))]
+    found = []
+    for dense, pieces in groupby(_PIECE.finditer(string), lambda p: _dense(p[0], vocabulary)):
+        pieces = list(pieces)
+        start, end = pieces[0].start(), pieces[-1].end()
+        if dense and _looks_random(string[start:end], vocabulary):
+            found.append((start, end))
+    return found
+
+
 def secret_spans(text: str | None, vocabulary: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points) of each secret, by start, then kind."""
     if not text:
@@ -60,13 +93,16 @@ def secret_spans(text: str | None, vocabulary: tiktoken.Encoding) -> list[tuple[
     found = [
         (kind, m.start(), m.end()) for kind, pattern, group, least in PATTERNS for m in pattern.finditer(text) if len(m[group]) >= least
     ]
-    known = list(found)
+    known = sorted((a, b) for _, a, b in found)
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        if not _MIXED.match(string) or _KNOWN_SHAPES.fullmatch(string) or any(a < m.end() and m.start() < b for _, a, b in known):
-            continue
-        if len(string) < CHARACTERS_PER_TOKEN * len(vocabulary.encode_ordinary(string)):
-            found.append((RANDOM, m.start(), m.end()))
+        # What is known already, as a secret or as none, is left out, and the stretches around it are judged.
+        passed = [k for k in known if k[0] < m.end() and m.start() < k[1]]
+        passed += [(m.start() + k.start(), m.start() + k.end()) for k in _KNOWN_SHAPES.finditer(m[0])]
+        at = m.start()
+        for a, b in [*sorted(passed), (m.end(), m.end())]:
+            if a - at >= 16:
+                found += [(RANDOM, at + i, at + j) for i, j in _random_parts(text[at:a], vocabulary)]
+            at = max(at, b)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
