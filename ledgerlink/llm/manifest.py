@@ -93,7 +93,8 @@ class OpenSubtrees:
 
     def root(self, whole_tree: bool) -> str:
         """Close all runs. A block that is the whole tree ends at its last node, any other at full height."""
-        for level, run in enumerate(self.levels[:-1]):
+        for level in range(len(self.levels) - 1):
+            run = self.levels[level]
             if whole_tree and len(run) == 1 and not any(self.levels[level + 1 :]):
                 return run[0].digest
             if run:

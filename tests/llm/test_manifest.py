@@ -39,7 +39,7 @@ def _expected(rows) -> dict:
 
 @pytest.mark.parametrize("levels", [1, 4])
 def test_manifest_equals_a_plain_tree(spark, levels):
-    sizes = {None: 9, "": 1, "b": 8, "a": 70, "ä": 65, "Z": 513}
+    sizes = {None: 9, "": 1, "b": 8, "a": 70, "ä": 65, "Z": 513, "long": 4097 + 449}
     rows = [(t, i if i % 5 else None, _hash(str((t, i)))) for t, n in sizes.items() for i in range(n)]
     table = spark.createDataFrame([(*r, "x", 1) for r in rows], "tree string, key long, leaf string, root string, at int").repartition(5)
     found = m.manifest(table, levels).withColumn("proof", m.siblings_digest(F.col("witness"))).withColumn("ok", m.holds(F.col("leaf"), F.col("witness"), F.col("root"))).collect()
