@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from ledgerlink.llm.tables import corpus_table
+from ledgerlink.llm.tables import corpus_table, in_parts
 from ledgerlink.session import checkpointed
 
 # The split that byte-level tokenizers apply unless they name another.
@@ -33,8 +33,8 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 SPACE_MARK = "▁"
 # Every so many searches share the start that an earlier one found.
 STRIDE = 16
-# Texts are aligned together until they have so many characters.
-CHARACTERS_AT_ONCE = 1 << 19
+# Texts are aligned together until they have so many bytes.
+BYTES_AT_ONCE = 1 << 19
 
 TOKENS = ("a_ids", "b_ids", "a_stops", "b_stops")
 
@@ -147,10 +147,10 @@ class Aligned:
     groups: np.ndarray
 
 
-def align(texts: list[str | None], byte: ByteTokenizer, piece: PieceTokenizer) -> Aligned:
+def align(texts: list[str], byte: ByteTokenizer, piece: PieceTokenizer) -> Aligned:
     """The tokens of a space and each text, in groups that cover the same bytes.
 
-    A text has none if it is null or empty, or if the tokens of either side don't spell it.
+    A text has none if it is empty, or if the tokens of either side don't spell it.
     """
     none = np.zeros(0, dtype=np.int32)
     found = []
@@ -166,16 +166,6 @@ def align(texts: list[str | None], byte: ByteTokenizer, piece: PieceTokenizer) -
     return Aligned(a, b, a_stops, b_stops, a_ends, b_ends, np.searchsorted(a_stops, a_ends, side="right").astype(np.int32))
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """The rows of ``batches`` without their text, and the texts, some at a time."""
-    for batch in batches:
-        sizes = np.cumsum(batch.column("text").fill_null("").to_pandas().str.len().to_numpy(dtype=np.int64))
-        cuts = np.flatnonzero(np.diff(sizes // CHARACTERS_AT_ONCE, append=-1)) + 1
-        for start, stop in zip([0, *cuts[:-1]], cuts, strict=True):
-            part = batch.slice(start, stop - start)
-            yield part.drop_columns(["text"]), part.column("text").to_pylist()
-
-
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends), pa.int32()), pa.array(values))
 
@@ -197,12 +187,12 @@ def aligned_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
     tokens from stop g - 1 (or 0) up to stop g of either side. A text without
     tokens has empty lists. Columns that already have these names are replaced.
     """
-    kept = documents.drop(*TOKENS)
+    kept = documents.drop(*TOKENS).withColumn("text", F.coalesce("text", F.lit("")))
     shared = _shared(documents.sparkSession, byte_file, piece_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rest, texts in _in_parts(batches):
-            x = align(texts, *_tokenizers(*shared.value))
+        for part in in_parts(batches, BYTES_AT_ONCE):
+            x, rest = align(part.column("text").to_pylist(), *_tokenizers(*shared.value)), part.drop_columns(["text"])
             stops = [_lists(_from_own_start(s, x.groups, ends), x.groups) for s, ends in ((x.a_stops, x.a_ends), (x.b_stops, x.b_ends))]
             yield pa.RecordBatch.from_arrays([*rest.columns, _lists(x.a, x.a_ends), _lists(x.b, x.b_ends), *stops], [*rest.schema.names, *TOKENS])
 
@@ -255,14 +245,14 @@ def document_alignments(documents: DataFrame, byte_file: str, piece_file: str) -
     n_pieces = len(_tokenizers(*shared.value)[1].vocabulary.lengths)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rest, texts in _in_parts(batches):
-            x = align(texts, *_tokenizers(*shared.value))
+        for part in in_parts(batches, BYTES_AT_ONCE):
+            x = align(part.column("text").to_pylist(), *_tokenizers(*shared.value))
             links = x.a[x.a_stops - 1].astype(np.int64) * n_pieces + x.b[x.b_stops - 1]
             sizes = [pa.array(np.diff(ends, prepend=np.int32(0)).astype(np.int64)) for ends in (x.a_ends, x.b_ends, x.groups)]
-            yield pa.RecordBatch.from_arrays([rest.column("doc_id"), *sizes, pa.array(_group_digests(x), pa.string()), _lists(links, x.groups)], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *sizes, pa.array(_group_digests(x), pa.string()), _lists(links, x.groups)], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     schema = [*documents.select("doc_id").schema, *StructType.fromDDL("n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>")]
-    measured = checkpointed(documents.select("doc_id", "text").mapInArrow(measure, StructType(schema)))
+    measured = checkpointed(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(measure, StructType(schema)))
 
     counted = measured.select(F.explode("links").alias("link")).groupBy("link").count().toPandas().sort_values("link")
     best = counted.groupby(counted["link"] % n_pieces)["count"].transform("max")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.tables import ROW_KEY, corpus_table, with_row_key
+from ledgerlink.llm.tables import corpus_table, with_row_key
 from ledgerlink.session import checkpointed
 
 # Runs of so many words are copies wherever they are repeated.
@@ -30,6 +30,8 @@ MIN_WORDS = 50
 SHARED_WORDS = 8
 SHARED_BY = 20
 
+ROW_KEY = ["row_file", "row_index"]
+
 
 def _words(line: Column) -> Column:
     return F.size(F.split(line, r"\s+"))
@@ -104,6 +106,10 @@ def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
     return runs.select("doc_id", *ROW_KEY, F.explode(placed).alias("r")).select("doc_id", *ROW_KEY, "r.*")
 
 
+def _texts_by_row(documents: DataFrame, key: str) -> DataFrame:
+    return documents.select("doc_id", "text", F.col(f"{key}.file").alias("row_file"), F.col(f"{key}.index").alias("row_index"))
+
+
 def _copied_lines(keyed: DataFrame, min_words: int) -> DataFrame:
     """Row key, doc_id and the numbers (from 0) of the row's lines that copy an earlier place in the corpus."""
     runs = checkpointed(line_runs(keyed, min_words))
@@ -121,7 +127,7 @@ def _copied_lines(keyed: DataFrame, min_words: int) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines that copy an earlier place in the corpus, per row that has any."""
-    return _copied_lines(with_row_key(documents.select("doc_id", "text")), min_words).select("doc_id", "removed")
+    return _copied_lines(_texts_by_row(*with_row_key(documents)), min_words).select("doc_id", "removed")
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -134,9 +140,10 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     removed_lines.
     """
     columns = [c for c in documents.columns if c not in ("text", "removed_lines")]
-    keyed = with_row_key(documents)
-    removed = _copied_lines(keyed.select("doc_id", "text", *ROW_KEY), min_words).select(*ROW_KEY, "removed")
-    both = keyed.alias("d").join(removed.alias("r"), [F.col(f"d.{k}") == F.col(f"r.{k}") for k in ROW_KEY], "left")
+    keyed, key = with_row_key(documents)
+    removed = _copied_lines(_texts_by_row(keyed, key), min_words).select(*ROW_KEY, "removed")
+    same = (F.col(f"d.{key}.file") == F.col("r.row_file")) & (F.col(f"d.{key}.index") == F.col("r.row_index"))
+    both = keyed.alias("d").join(removed.alias("r"), same, "left")
     lines = F.split(F.col("d.text"), "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("r.removed"))
     kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
