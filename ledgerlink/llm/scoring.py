@@ -213,7 +213,7 @@ def fit(texts: DataFrame, common_words: int = COMMON_WORDS, filter_bytes: int =
     words = checkpointed(counted.groupBy("key").agg(F.sum("n").alias("n")))
     end = int(END.view(np.int64))
     tokens, distinct, n_texts = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.max(F.when(F.col("key") == end, F.col("n"))), F.lit(0))).head()
-    common = _common(words, common_words).toPandas().sort_values("key")
+    common = _common(words, common_words).toArrow().sort_by("key")
 
     segments = tokens // PAIRS_IN_SEGMENT + 1
     paired = texts.mapInArrow(lambda batches: _tallied(batches, lambda words, ends: _pairs(_contexts(words, ends), words)), "key bigint, n bigint")
@@ -228,15 +228,21 @@ def fit(texts: DataFrame, common_words: int = COMMON_WORDS, filter_bytes: int =
     built = checkpointed(paired.groupBy(segment.alias("segment")).applyInArrow(build, "segment bigint, bits binary"))
     size = built.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).head()[0]
     per_part = -(-segments // max(1, -(-size // filter_bytes)))
-    return Model(words, (common["key"].to_numpy(), common["n"].to_numpy()), n_texts, tokens, distinct, built, segments, per_part)
+    return Model(words, tuple(common[c].to_numpy() for c in ("key", "n")), n_texts, tokens, distinct, built, segments, per_part)
 
 
 def _filter_part(model: Model, first: int) -> PairFilter:
     """The segments of one part of the filter, from ``first``; one that no pair fell into is empty."""
     stop = min(first + model.per_part, model.segments)
-    found = {r["segment"]: r["bits"] for r in model.filter.where(F.col("segment").between(first, stop - 1)).toLocalIterator()}
-    bits = [found.get(i) or bytes(8) for i in range(first, stop)]
-    return PairFilter(model.segments, first, np.r_[0, np.cumsum(list(map(len, bits)))], np.frombuffer(b"".join(bits), dtype=np.uint8))
+    part = model.filter.where(F.col("segment").between(first, stop - 1))
+    sizes = np.full(stop - first, 8)
+    for segment, size in part.select("segment", F.octet_length("bits")).collect():
+        sizes[segment - first] = size
+    starts = np.r_[0, np.cumsum(sizes)]
+    bits = np.zeros(starts[-1], dtype=np.uint8)
+    for segment, own in part.select("segment", "bits").toLocalIterator():
+        bits[starts[segment - first] :][: len(own)] = np.frombuffer(own, dtype=np.uint8)
+    return PairFilter(model.segments, first, starts, bits)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: tuple, pairs_known: PairFilter) -> Iterator[pa.RecordBatch]:
