@@ -72,18 +72,19 @@ def _chosen(groups: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterato
         yield pd.Series([best_assignment(list(zip(a, b, map(int, e), strict=True))) for a, b, e in zip(ledger, portal, evidence, strict=True)])
 
 
-def _upper(text: Column) -> Column:
+def upper_case(text: Column) -> Column:
+    """a-z as A-Z; all other characters stay."""
     return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def edits(ledger_number: Column, portal_number: Column) -> Column:
     """Characters to change between two numbers, or -1 for more than ``MOST_EDITS``; none if the first contains the second."""
-    l, p = strip_leading_zeros(_upper(ledger_number)), strip_leading_zeros(_upper(portal_number))
+    l, p = strip_leading_zeros(upper_case(ledger_number)), strip_leading_zeros(upper_case(portal_number))
     return F.when((p != "") & F.contains(l, p), 0).otherwise(F.levenshtein(l, p, MOST_EDITS))
 
 
-def near_pairs(led: DataFrame, por: DataFrame) -> DataFrame:
-    """Pairs of open invoices with some evidence: both numbers, days, rupees, edits and evidence.
+def near_rows(led: DataFrame, por: DataFrame) -> DataFrame:
+    """Open invoices of one supplier less than ``FULL_EVIDENCE`` days and rupees apart, with both sides' columns, ``days`` and ``rupees``.
 
     Dates and amounts are cut into steps as wide as two invoices can be apart,
     so that only rows in the same or the next step are compared.
@@ -97,10 +98,14 @@ def near_pairs(led: DataFrame, por: DataFrame) -> DataFrame:
 
     a = led.where(F.abs("tally_gross_total") < float("inf")).withColumn("day_step", around(step(F.unix_date("tally_date")))).withColumn("amount_step", around(step(F.col("tally_gross_total"))))
     b = por.where(F.abs("gst_invoice_value") < float("inf")).withColumns({"p_day": step(F.unix_date("gst_date")), "p_amount": step(F.col("gst_invoice_value"))})
-    same = (_upper(a["l_gstin"]) == _upper(b["p_gstin"])) & (a["day_step"] == b["p_day"]) & (a["amount_step"] == b["p_amount"])
+    same = (upper_case(a["l_gstin"]) == upper_case(b["p_gstin"])) & (a["day_step"] == b["p_day"]) & (a["amount_step"] == b["p_amount"])
     days, rupees = F.datediff("gst_date", "tally_date"), F.col("gst_invoice_value") - F.col("tally_gross_total")
-    close = a.join(b, same).withColumns({"days": days, "rupees": rupees}).where(F.abs("days") + F.abs("rupees") < FULL_EVIDENCE)
-    compared = close.withColumn("edits", edits(F.col("tally_invoice_number"), F.col("gst_invoice_number"))).where("edits >= 0")
+    return a.join(b, same).withColumns({"days": days, "rupees": rupees}).where(F.abs("days") + F.abs("rupees") < FULL_EVIDENCE)
+
+
+def near_pairs(led: DataFrame, por: DataFrame) -> DataFrame:
+    """Pairs of open invoices with some evidence: both numbers, days, rupees, edits and evidence."""
+    compared = near_rows(led, por).withColumn("edits", edits(F.col("tally_invoice_number"), F.col("gst_invoice_number"))).where("edits >= 0")
     evidence = (FULL_EVIDENCE - F.abs("days") - F.abs("rupees") - F.col("edits")).cast("int")
     return compared.withColumn("evidence", evidence).where("evidence > 0").select("ledger_invoice_number", "gst_invoice_number", "days", "rupees", "edits", "evidence")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.operators import amendments, assignment, bulk, credit, staging, supplier_names
+from ledgerlink.operators import amendments, assignment, bulk, credit, linkage, staging, supplier_names
 from ledgerlink.plans.reconciliation import staged_ledger, staged_portal
 from ledgerlink.plans.reference_sql import with_staged, z
 from ledgerlink.sources import tables
@@ -76,3 +76,8 @@ def monthly_credit_claim(spark: SparkSession, folder: str) -> DataFrame:
 def settled_open_items(spark: SparkSession, folder: str) -> DataFrame:
     """What the reconciliation left open, paired one-to-one on the best total evidence."""
     return assignment.settle_open_invoices(staged_portal(spark, folder), staged_ledger(spark, folder))
+
+
+def match_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each doubtful pair of open invoices is the same invoice."""
+    return linkage.match_probabilities(staged_portal(spark, folder), staged_ledger(spark, folder))

@@ -6,11 +6,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from ledgerlink.operators.assignment import best_assignment
 from ledgerlink.operators.bulk import covered_places
 from ledgerlink.operators.components import connected_components
+from ledgerlink.operators.linkage import match_probabilities, match_weights
 from ledgerlink.plans import open_items, reviews
 from ledgerlink.plans.reference_sql import with_staged, z
 from tests.compare import bag, diff_report, duckdb_rows
@@ -140,3 +142,34 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(f"n{i:03}", f"n{i + 1:03}") for i in range(200)] + [("x", "y")], "a string, b string")
     heads = {r.node: r.head for r in connected_components(links).collect()}
     assert heads == {f"n{i:03}": "n000" for i in range(1, 201)} | {"y": "x"}
+
+
+def test_match_weights_recover_the_true_mix():
+    rng = np.random.default_rng(7)
+    same = [np.array(m) for m in ([0.6, 0.3, 0.08, 0.02], [0.8, 0.1, 0.05, 0.05], [0.5, 0.3, 0.15, 0.05])]
+    other = [np.array(u) for u in ([0.02, 0.08, 0.2, 0.7], [0.01, 0.01, 0.03, 0.95], [0.01, 0.04, 0.15, 0.8])]
+    drawn = np.concatenate([np.stack([rng.choice(4, n, p=x) for x in kind], axis=1) for kind, n in ((same, 3000), (other, 9000))])
+    levels, counts = np.unique(drawn, axis=0, return_counts=True)
+    m, u = (np.prod([x[levels[:, i]] for i, x in enumerate(kind)], axis=0) for kind in (same, other))
+    want = m * 0.25 / (m * 0.25 + u * 0.75)
+    found = match_weights(levels, counts.astype(float), 9000 * u)
+    assert np.average(np.abs(found - want), weights=counts) < 0.01
+
+
+def test_doubtful_pairs(spark):
+    # Made-up feeds: every invoice is booked with one small mistake, and beside them are unrelated ones.
+    rng = random.Random(3)
+    portal, ledger = [], []
+    for i in range(300):
+        number, day, total = rng.randrange(10**5, 10**6), rng.randrange(1, 28), rng.randrange(1000, 90_000)
+        portal.append((f"G{i % 7}", str(number), f"{day:02}-04-2023", str(total)))
+        if i < 200:
+            late, off, typed = ((1, 0, number), (0, 1, number), (0, 0, f"{str(number)[:-1]}x"))[i % 3]
+            ledger.append(("w.xlsx", 8 + i, f"2023-04-{day + late:02}", "None", "S", str(typed), f"G{i % 7}", "1", str(total + off)))
+        else:
+            ledger.append(("w.xlsx", 8 + i, f"2023-04-{rng.randrange(1, 28):02}", "None", "S", str(rng.randrange(10**5, 10**6)), f"G{i % 7}", "1", str(rng.randrange(1000, 90_000))))
+    feeds = spark.createDataFrame(portal, "gstin string, number string, date string, value string"), spark.createDataFrame(ledger, "workbook string, sheet_row int, date string, particulars string, supplier string, invoice_number string, gstin string, value string, gross_total string")
+    found = {(r.ledger_invoice_number, r.gst_invoice_number): r.probability for r in match_probabilities(*feeds).collect()}
+    true = {(ledger[i][5], portal[i][1]) for i in range(200)}
+    assert min(found[p] for p in true) > 0.9 and all(0 <= p <= 1 for p in found.values())
+    assert match_probabilities(feeds[0].limit(0), feeds[1]).count() == 0
