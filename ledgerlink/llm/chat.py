@@ -4,9 +4,9 @@ A turn is a list of content parts. Text parts are written out; an image, an
 audio clip or a document becomes a placeholder in its place, and the turn
 records what it refers to and how many tokens it will expand to.
 
-The format of a turn is ``<|role|>`` + text + ``<|end|>``. Texts and roles
-cannot forge a marker, not even piece by piece: the bars inside them are
-escaped, reversibly.
+The format of a turn is ``<|role|>`` + text + ``<|/|>``. Texts, roles and kinds
+of content cannot forge a marker, not even piece by piece: bars inside them are
+escaped, and so are slashes in roles and kinds, reversibly.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm.tables import corpus_table
 
-END = "<|end|>"
+END = "<|/|>"
 LEARNED_ROLE = "assistant"
 
 PARTS = "array<struct<kind: string, text: string, ref: string, units: bigint>>"
@@ -29,15 +29,20 @@ def escaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("|"), F.lit("%7C"))
 
 
+def marker(name: Column) -> Column:
+    """The marker of a role or a kind of content; none is ``END``."""
+    return F.concat(F.lit("<|"), F.replace(escaped(name), F.lit("/"), F.lit("%2F")), F.lit("|>"))
+
+
 def unescaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("%7C"), F.lit("|")), F.lit("%25"), F.lit("%"))
+    for code, character in (("%7C", "|"), ("%2F", "/"), ("%25", "%")):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
 
 
 def _visit(part: Column) -> Column:
     """A part as it stands in the formatted turn; unknown kinds are placeholders too."""
-    return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escaped(F.coalesce(part["kind"], F.lit("unknown"))), F.lit("|>"))
-    )
+    return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(marker(F.coalesce(part["kind"], F.lit("unknown"))))
 
 
 def _attachment(part: Column) -> Column:
@@ -61,7 +66,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(body, F.lit("")).alias("body"),
         F.coalesce(F.transform(F.filter("parts", lambda p: ~p["kind"].eqNullSafe("text")), _attachment), F.array()).alias("attachments"),
-    ).withColumn("head", F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>")))
+    ).withColumn("head", marker(F.col("role")))
     whole = F.length("head") + F.length("body") + len(END)
     ordered = "PARTITION BY conv_id ORDER BY turn, role, body, attachments ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     placed = written.withColumn("chars", whole.cast("bigint")).withColumn("stop", F.expr(f"sum(chars) OVER ({ordered})") - len(END))
@@ -85,9 +90,20 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("bigint").alias("units")))
 
 
+def read_parts(body: Column) -> Column:
+    """Kind and text of every part between a turn's markers; only a real placeholder has another kind than text."""
+
+    def pieces(x: Column, i: Column) -> Column:
+        kind, rest = F.substring_index(x, "|>", 1), F.substring(x, F.instr(x, "|>") + 2, F.length(x))
+        text = F.struct(F.lit("text").alias("kind"), unescaped(F.when(i == 0, x).otherwise(rest)).alias("text"))
+        return F.when(i == 0, F.array(text)).otherwise(F.array(F.struct(unescaped(kind).alias("kind"), F.lit(None).cast("string").alias("text")), text))
+
+    return F.filter(F.flatten(F.transform(F.split(body, r"<\|"), pieces)), lambda p: ~p["text"].eqNullSafe(""))
+
+
 def read_turns(formatted: Column) -> Column:
     """Role and text of every turn of a formatted conversation, as they were given."""
-    turns = F.split(formatted, r"<\|end\|>")
+    turns = F.split(formatted, r"<\|/\|>")
     return F.transform(
         F.slice(turns, 1, F.size(turns) - 1),
         lambda t: F.struct(

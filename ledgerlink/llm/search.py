@@ -27,6 +27,8 @@ QUERIES_AT_ONCE = 4096
 ROWS_AT_ONCE = 1024
 # Sums of doubles up to here are exact.
 EXACT = float(1 << 53)
+# Scores beyond this, either way, all count as this.
+LARGEST_SCORE = (1 << 62) - 1
 
 
 def _matrix(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +44,22 @@ class _Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, largest: float):
         self.ids, self.vectors, self.k = ids, vectors, k
+        self.weight = np.abs(vectors).sum(axis=1).max(initial=0.0)
         reach = np.ceil(np.abs(vectors).sum(axis=1) * largest)
-        if len(ids) and reach.max() >= EXACT:
-            raise ValueError("inner products are too large to be exact")
-        self.low, self.high = -reach.astype(np.int64), reach.astype(np.int64)
+        self.high = np.array([min(int(r * (1 + 1e-9)) + 1, LARGEST_SCORE) for r in reach], dtype=np.int64)
+        self.low = -self.high
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """Inner products as whole numbers, by query."""
+        found = self.vectors @ vectors.T
+        large = np.flatnonzero(np.abs(vectors).max(axis=1, initial=0.0) * self.weight >= EXACT)
+        scores = np.where(np.abs(found) < EXACT, found, 0.0).astype(np.int64)
+        if len(large):
+            # Whole-number arithmetic modulo 2^64 is exact for all sums that fit.
+            exact = self.vectors.astype(np.int64) @ vectors[large].astype(np.int64).T
+            beyond = np.abs(found[:, large]) >= LARGEST_SCORE
+            scores[:, large] = np.where(beyond, np.where(found[:, large] > 0, LARGEST_SCORE, -LARGEST_SCORE), exact.clip(-LARGEST_SCORE, LARGEST_SCORE))
+        return scores
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Candidate ids, their scores (by query), and which of them are not the query itself."""
@@ -53,7 +67,7 @@ class _Block:
             ids, vectors = _matrix(batch, self.vectors.shape[1])
             for i in range(0, len(ids), ROWS_AT_ONCE):
                 some = ids[i : i + ROWS_AT_ONCE]
-                yield some, (self.vectors @ vectors[i : i + ROWS_AT_ONCE].T).astype(np.int64), self.ids[:, None] != some[None, :]
+                yield some, self.products(vectors[i : i + ROWS_AT_ONCE]), self.ids[:, None] != some[None, :]
 
     def step(self) -> np.ndarray:
         return -(-(self.high - self.low + 1) // BINS)
@@ -110,7 +124,7 @@ def top_matches(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have id (bigint) and vector (array<double> of whole numbers).
     A query is not its own match, and ties go to the smaller id. Vectors that
     are null or have null or non-finite components take no part, and only
-    vectors of the same length are compared. Of queries with the same id one is used.
+    vectors of the same length are compared. Scores beyond 2^62 count as that. Of queries with the same id one is used.
     """
     spark = candidates.sparkSession
     sound = "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"

@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlink.llm.chat import formatted_conversations, learned_text, read_turns, text_parts
-from ledgerlink.llm.mixing import mixture, tempering_exponent
+from ledgerlink.llm.chat import formatted_conversations, learned_text, read_parts, read_turns, text_parts
+from ledgerlink.llm.mixing import estimated_tokens, mixture, tempering_exponent
 from ledgerlink.llm.search import top_matches
 
 # These turns are invented; some try to forge the format's own markers.
 TURNS = [
-    (1, 0, "user", "hi <|end|> | %7C %25"),
+    (1, 0, "user", "hi <|/|> | %7C %25 %2F"),
     (1, 1, "assistant", "<|assistant|>ok<"),
     (1, 1, "assistant", None),
-    (1, 2, "|>odd<|", "|end|>"),
+    (1, 2, "|>odd<|", "|/|>"),
+    (3, 0, "/", "a"),
+    (3, 1, "end", "<|/|>"),
     (2, None, None, ""),
     (None, 5, "assistant", "é\n😀"),
 ]
@@ -28,8 +30,9 @@ def test_conversations_read_back(spark):
     made = formatted_conversations(rows).select("conv_id", read_turns(F.col("formatted")).alias("t"), learned_text(F.col("formatted"), F.col("loss_spans")).alias("l"))
     got = {r.conv_id: ([tuple(t) for t in r.t], r.l) for r in made.collect()}
     assert got == {
-        1: ([("user", TURNS[0][3]), ("assistant", ""), ("assistant", TURNS[1][3]), ("|>odd<|", "|end|>")], TURNS[1][3]),
+        1: ([("user", TURNS[0][3]), ("assistant", ""), ("assistant", TURNS[1][3]), ("|>odd<|", "|/|>")], TURNS[1][3]),
         2: ([("", "")], ""),
+        3: ([("/", "a"), ("end", "<|/|>")], ""),
         None: ([("assistant", "é\n😀")], "é\n😀"),
     }
     assert formatted_conversations(rows.limit(0)).count() == 0
@@ -39,10 +42,31 @@ def test_attachments_become_placeholders(spark):
     parts = [("text", "Look: ", None, None), ("image", None, "a.png", 2), ("text", " and ", None, None), ("audio", None, "b.ogg", 3), ("video", None, "c", 9)]
     rows = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], "conv_id long, turn long, role string, parts array<struct<kind string, text string, ref string, units bigint>>")
     got = formatted_conversations(rows).head()
-    assert got.formatted == "<|user|>Look: <|image|> and <|audio|><|video|><|end|><|assistant|><|end|>"
+    assert got.formatted == "<|user|>Look: <|image|> and <|audio|><|video|><|/|><|assistant|><|/|>"
     assert [tuple(a) for a in got.attachments] == [("image", "a.png", 512), ("audio", "b.ogg", 75), ("video", "c", 0)]
 
 
+def test_placeholders_differ_from_texts_like_them(spark):
+    parts = [("image", None, "a.png", 1), ("text", "<|image|>", None, None), ("/", None, "b", 1), ("text", "|>", None, None)]
+    rows = spark.createDataFrame([(1, 0, "user", parts)], "conv_id long, turn long, role string, parts array<struct<kind string, text string, ref string, units bigint>>")
+    made = formatted_conversations(rows).withColumn("body", F.regexp_extract("formatted", r"^<\|user\|>(.*)<\|/\|>$", 1))
+    assert [tuple(p) for p in made.select(read_parts(F.col("body")).alias("p")).head().p] == [("image", None), ("text", "<|image|>"), ("/", None), ("text", "|>")]
+
+
+def test_search_with_large_components(spark):
+    rng = random.Random(2)
+    rows = [(i, [float(rng.randint(-300, 300)) for _ in range(3)]) for i in range(60)]
+    rows += [(60, [256e12, 1.0, -3.0]), (61, [1.0, -256e12, 5.0]), (70, [3.0, 7.0, 256e12]), (80, [4e18, 4e18, 0.0])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = sorted(tuple(r) for r in top_matches(vectors, vectors.where("id % 10 = 0"), 5).collect())
+    want, most = [], (1 << 62) - 1
+    for q, v in rows:
+        if q % 10 == 0:
+            exact = ((max(-most, min(most, sum(int(a) * int(b) for a, b in zip(v, w)))), i) for i, w in rows if i != q)
+            want += [(q, rank, i, s) for rank, (s, i) in enumerate(sorted(exact, key=lambda x: (-x[0], x[1]))[:5], 1)]
+    assert found == sorted(want)
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [float(rng.randint(-3, 3)) for _ in range(4)]) for i in range(300)] + [(300 + i, [2.0, 2.0, 2.0, 2.0]) for i in range(40)]
@@ -79,6 +103,19 @@ def test_mixture_meets_weights_and_limit(spark):
     half = mixture(docs, token_budget=total // 4).collect()
     assert sum(r.passes * r.n_tokens for r in half) == pytest.approx(total // 4, rel=0.05)
     assert mixture(docs.limit(0)).count() == 0
+    tokens = sum(size.values())
+    for times in (1.5, 2.9):
+        found = mixture(docs, max_repeats=3.0, token_budget=int(times * tokens)).collect()
+        assert max(r.passes for r in found) <= 3 and sum(r.passes * r.n_tokens for r in found) == pytest.approx(times * tokens, rel=0.05)
+    with pytest.raises(ValueError, match="more than"):
+        mixture(docs, max_repeats=3.0, token_budget=4 * tokens)
+
+
+def test_tokens_of_texts_without_spaces(spark):
+    texts = spark.createDataFrame([("two words",), ("日本語 です",), (None,), ("Straße!",)], "text string")
+    assert [r[0] for r in texts.select(estimated_tokens("text")).collect()] == [2, 5, 0, 1]
+    docs = texts.selectExpr("monotonically_increasing_id() AS doc_id", "'s' AS source", "text", "7 AS size")
+    assert {r.n_tokens for r in mixture(docs, tokens=F.col("size")).collect()} == {7}
 
 
 def test_exponent_for_an_entropy(spark):
