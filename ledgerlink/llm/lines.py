@@ -72,8 +72,8 @@ def _runs_at_each_line(wanted: int, enough: int) -> Column:
     return F.concat(after, before)
 
 
-def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """The runs to compare: name_a, name_b (128 bits together), doc_id, row key, line (from 0), last, and short if under ``min_words``."""
+def line_runs(documents: DataFrame, min_words: int, shared_words: int = SHARED_WORDS) -> DataFrame:
+    """The runs to compare: name_a, name_b (128 bits together), doc_id, row key, line (from 0), last, short if under ``min_words``, and first_here at a run's first place in its row."""
     cut = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(line, r"[\t\r\f\x0B]", " ")).alias("text")))
     runs = documents.where("text IS NOT NULL").select("doc_id", *ROW_KEY, F.filter(cut, lambda x: x["text"] != "").alias("cut"))
     runs = runs.where("size(cut) > 0").select(
@@ -88,7 +88,7 @@ def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
     levels = (min_words - 1).bit_length()
     for k in range(levels - 1):
         runs = runs.withColumns({f"{x}{k + 1}": _doubled(f"{x}{k}", 1 << k) for x in "ab"})
-    lengths = sorted({min(min_words, SHARED_WORDS), min_words})
+    lengths = sorted({min(min_words, shared_words), min_words})
     wanted = F.filter(F.array_distinct(F.concat(*(_runs_at_each_line(n, min_words) for n in lengths))), lambda r: r["lines"].isNotNull())
 
     def name(x: str, run: Column) -> Column:
@@ -103,36 +103,45 @@ def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
         wanted,
         lambda r: F.struct(name("a", r).alias("name_a"), name("b", r).alias("name_b"), F.element_at("at", r["first"]).alias("line"), F.element_at("at", r["first"] + r["lines"] - 1).alias("last"), r["short"].alias("short")),
     )
-    return runs.select("doc_id", *ROW_KEY, F.explode(placed).alias("r")).select("doc_id", *ROW_KEY, "r.*")
+    # Sorted by name, so that the first place of each run in its document shows.
+    named = runs.select("doc_id", *ROW_KEY, F.array_sort(placed).alias("named"))
+
+    def marked(run: Column, i: Column) -> Column:
+        before = F.get("named", i - 1)
+        again = before["name_a"].eqNullSafe(run["name_a"]) & before["name_b"].eqNullSafe(run["name_b"])
+        return F.struct(run.alias("run"), (~again).alias("first_here"))
+
+    return named.select("doc_id", *ROW_KEY, F.explode(F.transform("named", marked)).alias("r")).select("doc_id", *ROW_KEY, "r.run.*", "r.first_here")
 
 
 def _texts_by_row(documents: DataFrame, key: str) -> DataFrame:
     return documents.select("doc_id", "text", F.col(f"{key}.file").alias("row_file"), F.col(f"{key}.index").alias("row_index"))
 
 
-def _copied_lines(keyed: DataFrame, min_words: int) -> DataFrame:
+def _copied_lines(keyed: DataFrame, min_words: int, shared_words: int, shared_by: int) -> DataFrame:
     """Row key, doc_id and the numbers (from 0) of the row's lines that copy an earlier place in the corpus."""
-    runs = checkpointed(line_runs(keyed, min_words))
+    runs = checkpointed(line_runs(keyed, min_words, shared_words))
     place, name = F.struct("doc_id", *ROW_KEY, "line"), ["name_a", "name_b", "short"]
-    found = runs.groupBy(name).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
-    found = checkpointed(found.where(F.col("places") >= F.when(F.col("short"), SHARED_BY).otherwise(2)).drop("places"))
-    # A run can stand several times in one document, so those with enough places are counted again by document.
-    often = runs.where("short").join(found.where("short").select(name), name, "left_semi").select(*name, *ROW_KEY).distinct()
-    often = often.groupBy(name).count().where(F.col("count") >= SHARED_BY).select(name)
-    first = found.where("NOT short").union(found.where("short").join(often, name, "left_semi").select(found.columns))
+    # Long runs count wherever they stand, short ones once for each document.
+    copies_so_far = F.sum((F.col("first_here") | ~F.col("short")).cast("int"))
+    found = runs.groupBy(name).agg(F.min(place).alias("first"), copies_so_far.alias("copies"))
+    first = checkpointed(found.where(F.col("copies") >= F.when(F.col("short"), shared_by).otherwise(2)).drop("copies"))
     copies = runs.join(first, name).where(place > F.col("first"))
     removed = F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last"))))
     return copies.groupBy("doc_id", *ROW_KEY).agg(removed.alias("removed"))
 
 
-def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, shared_words: int = SHARED_WORDS, shared_by: int = SHARED_BY) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines that copy an earlier place in the corpus, per row that has any."""
-    return _copied_lines(_texts_by_row(*with_row_key(documents)), min_words).select("doc_id", "removed")
+    return _copied_lines(_texts_by_row(*with_row_key(documents)), min_words, shared_words, shared_by).select("doc_id", "removed")
 
 
-def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, shared_words: int = SHARED_WORDS, shared_by: int = SHARED_BY) -> DataFrame:
     """``documents`` (doc_id, text, ...) less the later copies, with ``removed_lines`` (bigint) added.
 
+    Copies are runs of ``min_words`` words or more that stand in two places, and
+    runs of ``shared_words`` or more that ``shared_by`` documents share.
+
     Every line that goes is still in place where the corpus first has it. Blank
     lines do not break a run, and go with it where it is removed. Each row is a
     document of its own, also where ids are null or repeated. A null text stays
@@ -141,7 +150,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     """
     columns = [c for c in documents.columns if c not in ("text", "removed_lines")]
     keyed, key = with_row_key(documents)
-    removed = _copied_lines(_texts_by_row(keyed, key), min_words).select(*ROW_KEY, "removed")
+    removed = _copied_lines(_texts_by_row(keyed, key), min_words, shared_words, shared_by).select(*ROW_KEY, "removed")
     same = (F.col(f"d.{key}.file") == F.col("r.row_file")) & (F.col(f"d.{key}.index") == F.col("r.row_index"))
     both = keyed.alias("d").join(removed.alias("r"), same, "left")
     lines = F.split(F.col("d.text"), "\n")
