@@ -32,12 +32,15 @@ from ledgerlink.session import checkpointed
 # Weight of a word's own frequency against the counts of its pairs.
 PRIOR = 200.0
 COMMON_WORDS = 1 << 20
-# Bits and probes for each key of the filter: about one in three hundred missing keys seems present.
-BITS = 12
-PROBES = 7
+# Bits and probes for each key of the filter: about one in a hundred missing keys seems present.
+BITS = 10
+PROBES = 6
 PAIRS_IN_SEGMENT = 1 << 20
 FILTER_BYTES = 1 << 28
-BYTES_AT_ONCE = 1 << 20
+# Bytes whose words are made numbers together, and of the texts that are counted or scored together.
+BYTES_AT_ONCE = 1 << 16
+COUNTED_AT_ONCE = 1 << 23
+SCORED_AT_ONCE = 1 << 20
 KEYS_AT_ONCE = 1 << 22
 
 # Stand for the start and the end of a text.
@@ -145,7 +148,7 @@ class PairFilter:
         return (own >= self.first) & (own < self.first + len(self.starts) - 1)
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The largest power of two that isn't above each pair's count, or 0; too large for about one in three hundred."""
+        """The largest power of two that isn't above each pair's count, or 0; too large for about one in a hundred."""
         own = (_segment(pairs, self.segments) - np.uint64(self.first)).astype(np.int64)
         start, size = self.starts[own], (np.diff(self.starts).astype(np.uint64) * np.uint64(8))[own]
         found, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 1
@@ -171,7 +174,7 @@ def _tallied(batches: Iterator[pa.RecordBatch], keys_of: Callable) -> Iterator[p
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     tallies, held = [], 0
-    for part in in_parts(batches, 8 * BYTES_AT_ONCE):
+    for part in in_parts(batches, COUNTED_AT_ONCE):
         tallies.append(np.unique(keys_of(*hashed_words(part.column("text"))), return_counts=True))
         held += len(tallies[-1][0])
         if held > KEYS_AT_ONCE:
@@ -252,7 +255,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: tuple, pairs_known: PairFi
     """
     keys, frequencies, n_texts, tokens, distinct = model
     total, once = tokens + distinct + 1, pairs_known.first == 0
-    for part in in_parts(batches, 4 * BYTES_AT_ONCE):
+    for part in in_parts(batches, SCORED_AT_ONCE):
         words, ends = hashed_words(part.column("text"))
         before = _contexts(words, ends)
         pairs = _pairs(before, words)

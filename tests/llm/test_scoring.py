@@ -45,7 +45,7 @@ def test_filter_gives_back_counts():
     bits = np.frombuffer(filter_segment(pairs[:20_000], counts[:20_000]), dtype=np.uint8)
     found = PairFilter(1, 0, np.array([0, len(bits)]), bits).counts(pairs)
     want = np.r_[2.0 ** np.floor(np.log2(counts[:20_000])), np.zeros(10_000)]
-    assert (found >= want).all() and (found > want).mean() < 0.01
+    assert (found >= want).all() and (found > want).mean() < 0.02
 
 
 @pytest.mark.parametrize("bounds", [{}, {"common_words": 5, "filter_bytes": 1}])
@@ -69,7 +69,7 @@ def test_scores_equal_plain_counting(spark, bounds):
         assert found[i].base_score == pytest.approx(base, rel=1e-9)
         assert found[i].score >= score - 1e-6 * abs(score)
         higher += found[i].score > score + 1e-6 * abs(score)
-    assert higher < 0.15 * len(texts)
+    assert higher < 0.2 * len(texts)
 
 
 def test_held_out_texts_score_better_than_by_words_alone(spark, data_root):
