@@ -36,7 +36,7 @@ COMMON_WORDS = 1 << 20
 BITS = 10
 PROBES = 6
 PAIRS_IN_SEGMENT = 1 << 20
-FILTER_BYTES = 1 << 28
+FILTER_BYTES = 1 << 27
 # Bytes whose words are made numbers together, and of the texts that are counted or scored together.
 BYTES_AT_ONCE = 1 << 16
 COUNTED_AT_ONCE = 1 << 23
@@ -301,6 +301,9 @@ def scored_texts(documents: DataFrame, model: Model) -> DataFrame:
         part = documents.sparkSession.sparkContext.broadcast(_filter_part(model, first))
         found = rows.mapInArrow(lambda batches, part=part: _scored(batches, shared.value, part.value), schema)
         passes.append(checkpointed(found.withColumn("once", F.lit(first == 0))))
+        # The pass is stored, so workers can let go of this part before they get the next one.
+        part.destroy()
+    shared.destroy()
     every = reduce(DataFrame.union, passes)
 
     total = float(model.tokens + model.distinct + 1)
