@@ -22,6 +22,8 @@ from ledgerlink.session import checkpointed
 
 MAX_REPEATS = 4.0
 BLOCKS = 256
+# Thai and Lao, Burmese, Khmer, Japanese syllables, and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
 BISECTIONS = 20
 ADDED = ("n_tokens", "source_weight", "passes", "positions")
 
@@ -33,8 +35,9 @@ def _unit(*parts: Column | str) -> Column:
 
 def estimated_tokens(text: str) -> Column:
     """Words, and single characters in scripts that put no spaces between words; null has none."""
-    unspaced = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-    return F.coalesce(F.regexp_count(text, F.lit(rf"[^\s{unspaced}]+|[{unspaced}]")), F.lit(0)).cast("bigint")
+    # The few texts in such scripts take a slower pattern.
+    counted = F.when(F.rlike(text, F.lit(f"[{UNSPACED}]")), F.regexp_count(text, F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]"))).otherwise(F.regexp_count(text, F.lit(r"\S+")))
+    return F.coalesce(counted, F.lit(0)).cast("bigint")
 
 
 def tempering_exponent(shares: DataFrame, max_repeats: float | None, target_entropy: float | None, mean_uses: float | None = None) -> float:
