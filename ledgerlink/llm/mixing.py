@@ -35,8 +35,8 @@ def _unit(*parts: Column | str) -> Column:
 
 def estimated_tokens(text: str) -> Column:
     """Words, and single characters in scripts that put no spaces between words; null has none."""
-    # The few texts in such scripts take a slower pattern.
-    counted = F.when(F.rlike(text, F.lit(f"[{UNSPACED}]")), F.regexp_count(text, F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]"))).otherwise(F.regexp_count(text, F.lit(r"\S+")))
+    # Characters of such scripts take three bytes. Texts that are mostly of one or two bytes a character are counted by words alone, which is faster.
+    counted = F.when(F.octet_length(text) > 1.5 * F.length(text), F.regexp_count(text, F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]"))).otherwise(F.regexp_count(text, F.lit(r"\S+")))
     return F.coalesce(counted, F.lit(0)).cast("bigint")
 
 
