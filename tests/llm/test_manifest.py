@@ -48,6 +48,7 @@ def test_manifest_equals_a_plain_tree(spark, levels):
 
 
 def test_changed_and_odd_documents(spark):
+    # Made-up rows; the received text of row 4 is altered on purpose.
     rows = [(i, None if i % 2 else "s", "en", 3, t, t if i != 4 else "cHanged") for i, t in enumerate([None, "", "é\n", "x" * 100_000, "Changed", "Changed"])]
     table = spark.createDataFrame([*rows, rows[3]], "doc_id long, source string, lang string, n_chars long, text string, received_text string")
     found = m.checked_documents(table).collect()
