@@ -7,15 +7,8 @@ with the logarithm of its size. No node's neighbours are ever gathered in one
 place.
 
 The match graph is bipartite: ledger numbers on one side, portal numbers on
-the other, an edge per matched pair. Groups are found by min-label
-propagation: every portal node starts with its own number as label, ledger
-nodes take the least label of their portal neighbours, portal nodes the
-least label of their ledger neighbours, until no label changes. Each round is
-two joins and two hash aggregates over the edges (map-side combined, so a
-node with very many edges is reduced before its shuffle); the labels are
-checkpointed every round so lineage stays short. The number of rounds is
-bounded by the diameter of the largest group, which is small because every
-edge of a group shares one GSTIN, date and amount.
+the other, an edge per matched pair. ``connected_groups`` names its groups and
+counts their nodes and edges.
 """
 
 from __future__ import annotations
@@ -31,28 +24,19 @@ def connected_groups(edges: DataFrame, ledger: str = "ledger_invoice_number", po
 
     ``group_key`` is the least portal number of the node's group.
     """
-    e = checkpointed(edges.select(F.col(ledger).alias("l"), F.col(portal).alias("p")).distinct())
-    p_label = checkpointed(e.select("p").distinct().withColumn("label", F.col("p")))
-    while True:
-        l_label = e.join(p_label, "p").groupBy("l").agg(F.min("label").alias("label"))
-        new_p = e.join(l_label, "l").groupBy("p").agg(F.min("label").alias("label"))
-        new_p = checkpointed(new_p)
-        changed = new_p.alias("n").join(p_label.alias("o"), "p").where(F.col("n.label") < F.col("o.label")).limit(1).count()
-        p_label = new_p
-        if changed == 0:
-            break
-    l_label = checkpointed(e.join(p_label, "p").groupBy("l").agg(F.min("label").alias("label")))
-    nodes = l_label.select(F.lit("ledger").alias("side"), F.col("l").alias("invoice_number"), "label").unionByName(
-        p_label.select(F.lit("portal").alias("side"), F.col("p").alias("invoice_number"), "label")
-    )
-    node_counts = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("group_nodes"))
-    edge_counts = e.join(p_label, "p").groupBy("label").agg(F.count(F.lit(1)).alias("group_edges"))
-    return nodes.join(node_counts, "label").join(edge_counts, "label").select(
-        "side",
-        "invoice_number",
-        F.col("label").alias("group_key"),
-        F.col("group_nodes").cast("bigint"),
-        F.col("group_edges").cast("bigint"),
+    # Portal nodes sort before ledger nodes, so each group's smallest node is its least portal number.
+    ends = [F.struct(F.lit(side).alias("in_ledger"), F.col(c).alias("number")).alias(n) for n, side, c in (("a", True, ledger), ("b", False, portal))]
+    links = checkpointed(edges.select(*ends).distinct())
+    moved = connected_components(links)
+    nodes = checkpointed(moved.unionByName(moved.select(F.col("head").alias("node"), "head").distinct()))
+    node_counts = nodes.groupBy("head").agg(F.count(F.lit(1)).alias("group_nodes"))
+    edge_counts = links.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("n")).join(nodes, "node").groupBy("head").agg(F.sum("n").alias("group_edges"))
+    return nodes.join(node_counts.join(edge_counts, "head"), "head").select(
+        F.when(F.col("node.in_ledger"), "ledger").otherwise("portal").alias("side"),
+        F.col("node.number").alias("invoice_number"),
+        F.col("head.number").alias("group_key"),
+        "group_nodes",
+        "group_edges",
     )
 
 
