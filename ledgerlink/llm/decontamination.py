@@ -7,6 +7,9 @@ to a half of an item's length. A block and an item that share a MinHash value
 are candidates. Whether the document really contains the item's shingles is
 then checked exactly, over the whole document.
 
+Items shorter than a shingle count where a document has all their words in a
+row. Such an item can still be a long sentence, in a script without spaces.
+
 Where a document has four fifths of an item, each hash function shows it with
 a chance of more than one half, as few foreign shingles share its blocks. With
 16 functions less than one such item in 100,000 is missed.
@@ -57,14 +60,14 @@ class _WordHashes(dict):
         return found
 
 
-def shingle_hashes(words: list[str], known: _WordHashes) -> np.ndarray:
-    """A 64-bit hash per run of ``SHINGLE_WORDS`` words, in text order."""
-    n = len(words) - SHINGLE_WORDS + 1
+def shingle_hashes(words: list[str], known: _WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A 64-bit hash per run of ``size`` words, in text order."""
+    n = len(words) - size + 1
     if n < 1:
         return np.zeros(0, dtype=np.uint64)
     each = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     mixed = np.zeros(n, dtype=np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(size):
         mixed = (mixed ^ each[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -118,6 +121,8 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.known = _WordHashes()
         self.shingles: dict[int, tuple[np.ndarray, set[tuple[str, ...]]]] = {}
+        # Items of few words: by their number of words, which items have which words.
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
         partitions = defaultdict(list)
         for number, (_, text) in enumerate(items):
             words = words_of(text)
@@ -126,6 +131,10 @@ class BenchmarkIndex:
                 exact = set(zip(*(words[i:] for i in range(SHINGLE_WORDS)), strict=False))
                 self.shingles[number] = hashed, exact
                 partitions[(len(words) - 1).bit_length()].append(number)
+            elif words:
+                self.short[len(words)][tuple(words)].append(number)
+        self.short = {size: dict(some) for size, some in self.short.items()}
+        self.short_hashes = {size: np.concatenate([shingle_hashes(list(w), self.known, size) for w in some]) for size, some in self.short.items()}
         self.ids = [item_id for item_id, _ in items]
         self.partitions = []
         for size, members in sorted(partitions.items()):
@@ -142,11 +151,19 @@ class BenchmarkIndex:
                 found |= partition.candidates(least)
         return found
 
+    def _short_items(self, words: list[str]) -> list[int]:
+        """Items of fewer words than a shingle that the words contain whole."""
+        found: set[int] = set()
+        for size, items in self.short.items():
+            for at in np.flatnonzero(np.isin(shingle_hashes(words, self.known, size), self.short_hashes[size])).tolist():
+                found.update(items.get(tuple(words[at : at + size]), ()))
+        return sorted(found)
+
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """The items the text contains, with the share of their shingles found in it."""
         words = words_of(text)
         shingles = shingle_hashes(words, self.known)
-        found = []
+        found = [(self.ids[number], 1.0) for number in self._short_items(words)]
         exact = None
         for number in sorted(self._candidates(shingles)) if len(shingles) else ():
             hashed, wanted = self.shingles[number]
@@ -162,8 +179,9 @@ class BenchmarkIndex:
 def leaked_items(spark: SparkSession, text: Column, benchmark: DataFrame) -> Column:
     """The benchmark items (item_id, text) that each text contains, with their containment.
 
-    Items are sent out in rounds of bounded size. Texts or items of fewer than
-    five words have no shingles and match nothing.
+    Items are sent out in rounds of bounded size. An item of fewer than five
+    words is found where the text has these words in a row, so single common
+    words should not be benchmark items. Items without words match nothing.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     rounds = -(-items.count() // ITEMS_AT_ONCE)
