@@ -5,6 +5,9 @@ labelled texts. A text is taken as a mixture of these distributions.
 Expectation-maximisation finds the proportions, and a language joins the
 text's set only if it raises the likelihood by more than the penalty for one
 more parameter. The language with the largest share is the prediction.
+
+The likelihood also tells whether any learned language fits the text at all.
+The limit for that is set on labelled texts that the model has not seen.
 """
 
 from __future__ import annotations
@@ -28,7 +31,14 @@ EM_STEPS = 12
 # Expected number of texts per language that a model is fitted on.
 TEXTS_PER_LANGUAGE = 500
 
-PREDICTION = "lang_pred string, score double, languages array<string>"
+# A text in no learned language is less likely, by this much a trigram (natural logarithm), than
+# nearly all unseen texts in learned ones. Those are judged by language, and the worst hundredth is left out.
+FIT_MARGIN = 1.0
+ODD_SHARE = 0.01
+# Short texts vary widely, so each is judged as if it had this many usual trigrams more.
+USUAL_TRIGRAMS = 100
+
+PREDICTION = "lang_pred string, score double, languages array<string>, log_likelihood double, trigrams bigint"
 
 
 @dataclass(frozen=True)
@@ -73,11 +83,25 @@ def _proportions(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
     return weights, float(counts @ np.log(weights @ likelihoods))
 
 
-def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[str]]:
-    """The main language, its share of the text (0 to 1), and all languages found, largest first."""
+@dataclass(frozen=True)
+class FitLimit:
+    """The usual log-likelihood of a trigram in a learned language, and the least for a text to count as one."""
+
+    usual: float
+    least: float
+
+    def holds(self, log_likelihood: Column, trigrams: Column) -> Column:
+        return (log_likelihood + USUAL_TRIGRAMS * self.usual) / (trigrams + USUAL_TRIGRAMS) >= self.least
+
+
+def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[str], float, int]:
+    """The main language, its share of the text (0 to 1), and all languages found, largest first.
+
+    Then the text's log-likelihood under the languages found, and its number of trigrams.
+    """
     counts = trigram_counts(text) if model.languages else None
     if counts is None:
-        return UNDETERMINED, 0.0, []
+        return UNDETERMINED, 0.0, [], 0.0, 0
     seen = np.flatnonzero(counts)
     counts = counts[seen].astype(float)
     likelihoods = model.trigrams[:, seen]
@@ -92,7 +116,8 @@ def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[s
         chosen, weights, fit = ranked[:size], more, more_fit
     order = np.argsort(-weights, kind="stable")
     main = chosen[order[0]]
-    return model.languages[main], float(min(1.0, shares[main])), [model.languages[i] for i in chosen[order]]
+    found = [model.languages[i] for i in chosen[order]]
+    return model.languages[main], float(min(1.0, shares[main])), found, fit, int(counts.sum())
 
 
 def _language_counts(key: tuple[str], texts: pd.DataFrame) -> pd.DataFrame:
@@ -101,6 +126,17 @@ def _language_counts(key: tuple[str], texts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"lang": [key[0]], "counts": [total]})
 
 
+def _some_per_language(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """lang and text of about ``texts_per_language`` texts of each language, chosen by a hash of their id."""
+    labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return labelled.select("lang", "text").limit(0)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    wanted = F.create_map(*(F.lit(x) for lang, texts in sizes for x in (lang, texts_per_language / texts)))
+    return labelled.where(chance < wanted[F.col("lang")]).select("lang", "text")
+
+
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model of every language in ``labelled`` (doc_id, text, lang).
 
@@ -110,14 +146,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     of languages, is held by the driver. A table without labels gives a model
     that knows no language and predicts ``und``.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().collect()
-    if not sizes:
-        return LanguageModel((), np.zeros((0, TRIGRAM_BUCKETS)))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    wanted = F.create_map(*(F.lit(x) for lang, texts in sizes for x in (lang, texts_per_language / texts)))
-    sample = labelled.where(chance < wanted[F.col("lang")])
-    learned = sample.select("lang", "text").groupBy("lang").applyInPandas(_language_counts, "lang string, counts array<bigint>")
+    sample = _some_per_language(labelled, texts_per_language)
+    learned = sample.groupBy("lang").applyInPandas(_language_counts, "lang string, counts array<bigint>")
     rows = sorted(learned.collect())
     if not rows:
         return LanguageModel((), np.zeros((0, TRIGRAM_BUCKETS)))
@@ -126,20 +156,38 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
 
 
 def predicted_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct of lang_pred, score and languages for each text.
+    """A struct of lang_pred, score, languages, log_likelihood and trigrams for each text.
 
     A null text, or one without letters, is ``und`` with score 0.
     """
     shared = spark.sparkContext.broadcast(model)
+    columns = ["lang_pred", "score", "languages", "log_likelihood", "trigrams"]
 
     @F.pandas_udf(PREDICTION)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([identify(t, shared.value) for t in texts], columns=["lang_pred", "score", "languages"])
+            yield pd.DataFrame([identify(t, shared.value) for t in texts], columns=columns)
 
     return predict(text)
 
 
+def fit_limit(spark: SparkSession, unseen: DataFrame, model: LanguageModel, texts_per_language: int = TEXTS_PER_LANGUAGE) -> FitLimit | None:
+    """How well a text in a learned language must fit, from labelled texts (doc_id, text, lang) the model has not seen.
+
+    About ``texts_per_language`` texts of each learned language are judged; the driver gets two numbers for
+    each. None if there are no such texts.
+    """
+    sample = _some_per_language(unseen.where(F.col("lang").isin(*model.languages)), texts_per_language)
+    found = sample.select("lang", predicted_language(spark, F.col("text"), model).alias("found")).where("found.trigrams > 0")
+    fits = found.select("lang", "found.log_likelihood", "found.trigrams").toPandas()
+    if fits.empty:
+        return None
+    usual = float((fits["log_likelihood"] / fits["trigrams"]).median())
+    fits["fit"] = (fits["log_likelihood"] + USUAL_TRIGRAMS * usual) / (fits["trigrams"] + USUAL_TRIGRAMS)
+    worst = fits.groupby("lang")["fit"].quantile(ODD_SHARE, interpolation="lower").min()
+    return FitLimit(usual, float(worst) - FIT_MARGIN)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document.
 
@@ -150,4 +198,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), predicted_language(spark, F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", "found.*")
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.languages")
