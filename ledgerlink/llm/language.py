@@ -35,7 +35,7 @@ TEXTS_PER_LANGUAGE = 500
 # nearly all unseen texts in learned ones. Those are judged by language, and the worst hundredth is left out.
 FIT_MARGIN = 1.0
 ODD_SHARE = 0.01
-# Short texts vary widely, so each is judged as if it had this many usual trigrams more.
+# Texts with few different trigrams, short or repetitive, vary widely. So each is judged as if it had this many usual ones more.
 USUAL_TRIGRAMS = 100
 
 PREDICTION = "lang_pred string, score double, languages array<string>, log_likelihood double, trigrams bigint"
@@ -91,13 +91,13 @@ class FitLimit:
     least: float
 
     def holds(self, log_likelihood: Column, trigrams: Column) -> Column:
-        return (log_likelihood + USUAL_TRIGRAMS * self.usual) / (trigrams + USUAL_TRIGRAMS) >= self.least
+        return (log_likelihood * trigrams + USUAL_TRIGRAMS * self.usual) / (trigrams + USUAL_TRIGRAMS) >= self.least
 
 
 def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[str], float, int]:
     """The main language, its share of the text (0 to 1), and all languages found, largest first.
 
-    Then the text's log-likelihood under the languages found, and its number of trigrams.
+    Then the mean log-likelihood of its trigrams under the languages found, and how many different ones it has.
     """
     counts = trigram_counts(text) if model.languages else None
     if counts is None:
@@ -117,7 +117,7 @@ def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[s
     order = np.argsort(-weights, kind="stable")
     main = chosen[order[0]]
     found = [model.languages[i] for i in chosen[order]]
-    return model.languages[main], float(min(1.0, shares[main])), found, fit, int(counts.sum())
+    return model.languages[main], float(min(1.0, shares[main])), found, fit / float(counts.sum()), len(counts)
 
 
 def _language_counts(key: tuple[str], texts: pd.DataFrame) -> pd.DataFrame:
@@ -182,8 +182,8 @@ def fit_limit(spark: SparkSession, unseen: DataFrame, model: LanguageModel, text
     fits = found.select("lang", "found.log_likelihood", "found.trigrams").toPandas()
     if fits.empty:
         return None
-    usual = float((fits["log_likelihood"] / fits["trigrams"]).median())
-    fits["fit"] = (fits["log_likelihood"] + USUAL_TRIGRAMS * usual) / (fits["trigrams"] + USUAL_TRIGRAMS)
+    usual = float(fits["log_likelihood"].median())
+    fits["fit"] = (fits["log_likelihood"] * fits["trigrams"] + USUAL_TRIGRAMS * usual) / (fits["trigrams"] + USUAL_TRIGRAMS)
     worst = fits.groupby("lang")["fit"].quantile(ODD_SHARE, interpolation="lower").min()
     return FitLimit(usual, float(worst) - FIT_MARGIN)
 
