@@ -6,7 +6,7 @@ import re
 from itertools import product
 
 from ledgerlink.functions.rules import match_any_rule
-from ledgerlink.operators import diagnostics, rule_join
+from ledgerlink.operators import corrections, diagnostics, rule_join
 from tests.test_diagnostics import _ledger, _portal
 
 # Made up for the test: unmatched rows of one supplier.
@@ -45,3 +45,7 @@ def test_rules_give_all_pairs_once(spark, monkeypatch):
     ledger_ids, portal_ids = rule_join.paired_ids(led, por, ["l_gstin"], ["p_gstin"])
     assert sorted(r[0] for r in ledger_ids.collect()) == sorted({l for l, _ in wanted})
     assert sorted(r[0] for r in portal_ids.collect()) == sorted({p for _, p in wanted})
+
+
+def test_corrections_broadcast_no_tokens(spark):
+    assert not _broadcasts_exploded_rows(corrections.ledger_correction_list(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
