@@ -49,3 +49,7 @@ def test_rules_give_all_pairs_once(spark, monkeypatch):
 
 def test_corrections_broadcast_no_tokens(spark):
     assert not _broadcasts_exploded_rows(corrections.ledger_correction_list(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
+
+
+def test_near_misses_broadcast_no_tokens(spark):
+    assert not _broadcasts_exploded_rows(diagnostics.near_miss_pairs(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
