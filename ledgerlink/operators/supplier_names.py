@@ -27,28 +27,40 @@ def _trigrams(name: Column) -> Column:
 
 
 def weighted_names(names: DataFrame) -> DataFrame:
-    """Per name its trigrams, rarest first, with their share of the name's length and the length of all from there on (``rest``)."""
+    """Per name its trigrams, with their share of the name's length and the length of the rest after it, rarest first (``after``).
+
+    ``names`` is how many names hold the trigram.
+    """
     grams = names.select("name", F.explode(_trigrams(F.col("name"))).alias("gram")).groupBy("name", "gram").count()
     holders = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
     total = float(names.count())
     weighted = grams.join(holders, "gram").select("name", "gram", "names", (F.col("count") * F.log(total / F.col("names"))).alias("weight")).where("weight > 0")
-    onwards = Window.partitionBy("name").orderBy("names", "gram").rowsBetween(0, Window.unboundedFollowing)
+    later = Window.partitionBy("name").orderBy("names", "gram").rowsBetween(1, Window.unboundedFollowing)
     whole = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("name")))
-    rest = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards))
-    return weighted.select("name", "gram", (F.col("weight") / whole).alias("share"), (rest / whole).alias("rest"))
+    after = F.sqrt(F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(later), F.lit(0.0)))
+    return weighted.select("name", "gram", "names", (F.col("weight") / whole).alias("share"), (after / whole).alias("after"))
 
 
 def similar_names(names: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """Pairs of different names (``a`` first in binary order) whose similarity is at least ``least``."""
+    """Pairs of different names (``a`` first in binary order) whose similarity is at least ``least``.
+
+    Each telling trigram carries the shares of its whole name, so a pair is
+    compared where it is found, and only similar pairs are ever shuffled.
+    """
     weighted = checkpointed(weighted_names(names))
     # A margin, so that rounding never hides a pair at the limit.
-    telling = weighted.where(F.col("rest") >= least - 1e-6)
-    a, b = telling.select("gram", F.col("name").alias("a")), telling.select("gram", F.col("name").alias("b"))
-    pairs = a.join(b, "gram").where("a < b").select("a", "b").distinct()
-    left = weighted.select(F.col("name").alias("a"), "gram", F.col("share").alias("x"))
-    right = weighted.select(F.col("name").alias("b"), "gram", F.col("share").alias("y"))
-    products = pairs.join(left, "a").join(right, ["b", "gram"])
-    return products.groupBy("a", "b").agg(F.sum(F.col("x") * F.col("y")).alias("similarity")).where(F.col("similarity") >= least)
+    margin = least - 1e-6
+    shares = weighted.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("gram", "share"))).alias("shares"))
+    telling = weighted.where((F.col("names") > 1) & (F.col("share") * F.col("share") + F.col("after") * F.col("after") >= margin * margin))
+    telling = telling.hint("merge").join(shares, "name")
+    a, b = (telling.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("name", "share", "after", "shares")]) for side in "ab")
+    # What two names can have in common from their first shared trigram on.
+    possible = F.col("a_share") * F.col("b_share") + F.col("a_after") * F.col("b_after")
+    common = F.array_intersect(F.map_keys("a_shares"), F.map_keys("b_shares"))
+    similarity = F.aggregate(common, F.lit(0.0), lambda total, gram: total + F.col("a_shares")[gram] * F.col("b_shares")[gram])
+    found = a.hint("merge").join(b, "gram").where((F.col("a_name") < F.col("b_name")) & (possible >= margin))
+    found = found.select(F.col("a_name").alias("a"), F.col("b_name").alias("b"), similarity.alias("similarity")).where(F.col("similarity") >= least)
+    return found.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
 
 
 def duplicate_suppliers(staged_ledger: DataFrame, least: float = SIMILAR) -> DataFrame:
