@@ -37,7 +37,7 @@ def ledger_correction_list(staged_portal: DataFrame, staged_ledger: DataFrame) -
         & (F.col("tally_gross_total") == F.col("gst_invoice_value"))
     )
     by_field = {
-        "number": led.join(least, same_keys),
+        "number": led.hint("merge").join(least, same_keys),
         "gstin": rule_pairs(led, por, ["tally_date", "tally_gross_total"], ["gst_date", "gst_invoice_value"]),
         "amount": rule_pairs(led, por, ["l_gstin", "tally_date"], ["p_gstin", "gst_date"]),
         "date": rule_pairs(led, por, ["l_gstin", "tally_gross_total"], ["p_gstin", "gst_invoice_value"]),

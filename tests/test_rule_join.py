@@ -7,6 +7,7 @@ from itertools import product
 
 from ledgerlink.functions.rules import match_any_rule
 from ledgerlink.operators import corrections, diagnostics, rule_join
+from ledgerlink.operators.reconcile import unmatched_sides
 from tests.test_diagnostics import _ledger, _portal
 
 # Made up for the test: unmatched rows of one supplier.
@@ -53,3 +54,13 @@ def test_corrections_broadcast_no_tokens(spark):
 
 def test_near_misses_broadcast_no_tokens(spark):
     assert not _broadcasts_exploded_rows(diagnostics.near_miss_pairs(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
+
+
+def _broadcasts(df) -> bool:
+    return "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corrections_broadcast_no_invoices(spark):
+    portal, ledger = _portal(spark, PORTAL), _ledger(spark, LEDGER)
+    assert not any(_broadcasts(side) for side in unmatched_sides(portal, ledger))
+    assert not _broadcasts(corrections.ledger_correction_list(portal, ledger))
