@@ -64,3 +64,7 @@ def test_corrections_broadcast_no_invoices(spark):
     portal, ledger = _portal(spark, PORTAL), _ledger(spark, LEDGER)
     assert not any(_broadcasts(side) for side in unmatched_sides(portal, ledger))
     assert not _broadcasts(corrections.ledger_correction_list(portal, ledger))
+
+
+def test_near_misses_broadcast_no_invoices(spark):
+    assert not _broadcasts(diagnostics.near_miss_pairs(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
