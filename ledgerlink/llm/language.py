@@ -23,18 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.tables import corpus_table
+from ledgerlink.session import checkpointed
 
 UNDETERMINED = "und"
 TRIGRAM_BUCKETS = 1 << 14
 SMOOTHING = 0.1
 EM_STEPS = 12
-# Expected number of texts per language that a model is fitted on.
-TEXTS_PER_LANGUAGE = 500
 
 # A text in no learned language is less likely, by this much a trigram (natural logarithm), than
 # nearly all unseen texts in learned ones. Those are judged by language, and the worst hundredth is left out.
 FIT_MARGIN = 1.0
 ODD_SHARE = 0.01
+# Quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 100_000
 # Texts with few different trigrams, short or repetitive, vary widely. So each is judged as if it had this many usual ones more.
 USUAL_TRIGRAMS = 100
 
@@ -90,8 +91,11 @@ class FitLimit:
     usual: float
     least: float
 
+    def fit(self, log_likelihood: Column, trigrams: Column) -> Column:
+        return (log_likelihood * trigrams + USUAL_TRIGRAMS * self.usual) / (trigrams + USUAL_TRIGRAMS)
+
     def holds(self, log_likelihood: Column, trigrams: Column) -> Column:
-        return (log_likelihood * trigrams + USUAL_TRIGRAMS * self.usual) / (trigrams + USUAL_TRIGRAMS) >= self.least
+        return self.fit(log_likelihood, trigrams) >= self.least
 
 
 def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[str], float, int]:
@@ -120,39 +124,37 @@ def identify(text: str | None, model: LanguageModel) -> tuple[str, float, list[s
     return model.languages[main], float(min(1.0, shares[main])), found, fit / float(counts.sum()), len(counts)
 
 
-def _language_counts(key: tuple[str], texts: pd.DataFrame) -> pd.DataFrame:
-    found = [c for c in map(trigram_counts, texts["text"]) if c is not None]
-    total = np.sum(found, axis=0, dtype=np.int64) if found else np.zeros(TRIGRAM_BUCKETS, dtype=np.int64)
-    return pd.DataFrame({"lang": [key[0]], "counts": [total]})
-
-
-def _some_per_language(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """lang and text of about ``texts_per_language`` texts of each language, chosen by a hash of their id."""
-    labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().collect()
-    if not sizes:
-        return labelled.select("lang", "text").limit(0)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    wanted = F.create_map(*(F.lit(x) for lang, texts in sizes for x in (lang, texts_per_language / texts)))
-    return labelled.where(chance < wanted[F.col("lang")]).select("lang", "text")
+def _trigram_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Trigram counts per language over all the given texts (lang, text), without zeros."""
+    sums: dict[str, np.ndarray] = {}
+    for texts in batches:
+        for lang, text in zip(texts["lang"], texts["text"], strict=True):
+            total = sums.setdefault(lang, np.zeros(TRIGRAM_BUCKETS, dtype=np.int64))
+            if (counts := trigram_counts(text)) is not None:
+                total += counts
+    for lang, total in sums.items():
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"lang": lang, "bucket": [-1, *seen], "n": [0, *total[seen]]})
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """A model of every language in ``labelled`` (doc_id, text, lang).
+def fit_languages(labelled: DataFrame) -> LanguageModel:
+    """A model of every language in ``labelled`` (text, lang), learned from all its texts.
 
-    Rows without a label or text teach nothing. About ``texts_per_language``
-    texts per language are used, chosen by a hash of their id; that bounds
-    what is shuffled and learned at any corpus size. The model, with its list
-    of languages, is held by the driver. A table without labels gives a model
+    Rows without a label or text teach nothing. Each task adds up its own texts,
+    so what is shuffled are counts, not texts. The model, with its list of
+    languages, is held by the driver. A table without labels gives a model
     that knows no language and predicts ``und``.
     """
-    sample = _some_per_language(labelled, texts_per_language)
-    learned = sample.groupBy("lang").applyInPandas(_language_counts, "lang string, counts array<bigint>")
-    rows = sorted(learned.collect())
-    if not rows:
+    texts = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    # Bucket -1 stands for the language itself, which may have no text with letters.
+    sums = texts.mapInPandas(_trigram_sums, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(sums["lang"].unique())
+    if not languages:
         return LanguageModel((), np.zeros((0, TRIGRAM_BUCKETS)))
-    counts = np.array([r["counts"] for r in rows], dtype=float) + SMOOTHING
-    return LanguageModel(tuple(r["lang"] for r in rows), counts / counts.sum(axis=1, keepdims=True))
+    sums = sums[sums["bucket"] >= 0]
+    counts = np.full((len(languages), TRIGRAM_BUCKETS), SMOOTHING)
+    counts[np.searchsorted(languages, sums["lang"]), sums["bucket"]] += sums["n"]
+    return LanguageModel(tuple(languages), counts / counts.sum(axis=1, keepdims=True))
 
 
 def predicted_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -171,21 +173,21 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel)
     return predict(text)
 
 
-def fit_limit(spark: SparkSession, unseen: DataFrame, model: LanguageModel, texts_per_language: int = TEXTS_PER_LANGUAGE) -> FitLimit | None:
-    """How well a text in a learned language must fit, from labelled texts (doc_id, text, lang) the model has not seen.
+def fit_limit(spark: SparkSession, unseen: DataFrame, model: LanguageModel) -> FitLimit | None:
+    """How well a text in a learned language must fit, from labelled texts (text, lang) the model has not seen.
 
-    About ``texts_per_language`` texts of each learned language are judged; the driver gets two numbers for
-    each. None if there are no such texts.
+    All texts of the learned languages are judged; the driver gets one number for each language.
+    None if there are no such texts.
     """
-    sample = _some_per_language(unseen.where(F.col("lang").isin(*model.languages)), texts_per_language)
-    found = sample.select("lang", predicted_language(spark, F.col("text"), model).alias("found")).where("found.trigrams > 0")
-    fits = found.select("lang", "found.log_likelihood", "found.trigrams").toPandas()
-    if fits.empty:
+    known = unseen.where(F.col("lang").isin(*model.languages))
+    found = known.select("lang", predicted_language(spark, F.col("text"), model).alias("found")).where("found.trigrams > 0")
+    fits = checkpointed(found.select("lang", "found.log_likelihood", "found.trigrams"))
+    usual = fits.agg(F.percentile_approx("log_likelihood", 0.5, QUANTILE_ACCURACY)).first()[0]
+    if usual is None:
         return None
-    usual = float(fits["log_likelihood"].median())
-    fits["fit"] = (fits["log_likelihood"] * fits["trigrams"] + USUAL_TRIGRAMS * usual) / (fits["trigrams"] + USUAL_TRIGRAMS)
-    worst = fits.groupby("lang")["fit"].quantile(ODD_SHARE, interpolation="lower").min()
-    return FitLimit(usual, float(worst) - FIT_MARGIN)
+    fit = FitLimit(usual, 0.0).fit(F.col("log_likelihood"), F.col("trigrams"))
+    worst = fits.groupBy("lang").agg(F.percentile_approx(fit, ODD_SHARE, QUANTILE_ACCURACY).alias("fit")).agg(F.min("fit")).first()[0]
+    return FitLimit(usual, worst - FIT_MARGIN)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
