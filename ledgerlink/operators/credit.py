@@ -7,22 +7,27 @@ credit counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.operators.closes import month_number
-from ledgerlink.operators.dedupe import dedupe_ledger, dedupe_portal
+from ledgerlink.operators.dedupe import LEDGER_SURVIVOR_ORDER, PORTAL_SURVIVOR_ORDER, keep_first
 from ledgerlink.operators.settlement import settle_invoices
 from ledgerlink.operators.taxes import HEADS, reconcile_taxes
 from ledgerlink.session import checkpointed
 
 
-def first_arrivals(staged: DataFrame, survivors: DataFrame, number: str, arrived: str) -> DataFrame:
-    """Per surviving row, the month in which a row equal to it first arrived."""
-    same = staged.groupBy(*survivors.columns).agg(F.min(arrived).alias("_first"))
-    return survivors.join(same, survivors.columns).select(number, month_number(F.col("_first")).alias("month"))
+def first_arrivals(staged: DataFrame, number: str, order: Sequence[str], arrived: str) -> DataFrame:
+    """Per ``number``, the month in which a row equal to its survivor first arrived.
+
+    The survivor is least in ``order``, as in deduplication, so the least row with its
+    arrival behind these columns is the earliest of those equal to it. Rows without a time come last.
+    """
+    times = staged.withColumn("_untimed", F.col(arrived).isNull())
+    return keep_first(times, [number], [*order, "_untimed", arrived]).select(number, month_number(F.col(arrived)).alias("month"))
 
 
 def _month_start(month: Column) -> Column:
@@ -42,9 +47,9 @@ def monthly_credit_claim(staged_portal: DataFrame, staged_ledger: DataFrame, tax
     by_ledger = taxes.where("ledger_invoice_number IS NOT NULL").groupBy("ledger_invoice_number").agg(F.max(booked_tax).alias("booked_tax"))
     by_portal = taxes.where("gst_invoice_number IS NOT NULL").groupBy("gst_invoice_number").agg(*[F.max(f"portal_{h}").alias(h) for h in HEADS])
 
-    booked = first_arrivals(staged_ledger, dedupe_ledger(staged_ledger), "invoice_number", "exported_at")
+    booked = first_arrivals(staged_ledger, "invoice_number", LEDGER_SURVIVOR_ORDER, "exported_at")
     booked = checkpointed(booked.select(F.col("invoice_number").alias("ledger_invoice_number"), F.col("month").alias("booked")).join(by_ledger, "ledger_invoice_number"))
-    reported = first_arrivals(staged_portal, dedupe_portal(staged_portal), "number", "received_at")
+    reported = first_arrivals(staged_portal, "number", PORTAL_SURVIVOR_ORDER, "received_at")
     reported = checkpointed(reported.select(F.col("number").alias("gst_invoice_number"), F.col("month").alias("reported")))
 
     settled = settle_invoices(staged_portal, staged_ledger).where("status = 'settled'").select("ledger_invoice_number", "gst_invoice_number")

@@ -69,7 +69,8 @@ def reconcile_taxes(staged_portal: DataFrame, staged_ledger: DataFrame, tax_entr
     """
     voucher = ["workbook", "sheet_row"]
     survivors = keep_first(staged_ledger, ["invoice_number"], [*LEDGER_SURVIVOR_ORDER, *voucher])
-    led = ledger_side(survivors, deduplicated=True, keep=voucher).join(booked_taxes(tax_entries), voucher, "left")
+    booked = survivors.join(booked_taxes(tax_entries), voucher, "left")
+    led = ledger_side(booked, deduplicated=True, keep=[*[f"l_{h}" for h in HEADS], "l_bad"])
     taxes = [f"p_{h}" for h in HEADS]
     por = portal_side(reported_taxes(staged_portal), deduplicated=True, keep=[*taxes, "p_bad"])
     cond = match_condition(led, por)

@@ -8,10 +8,12 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink.operators.assignment import best_assignment
 from ledgerlink.operators.bulk import covered_places
 from ledgerlink.operators.components import connected_components
+from ledgerlink.operators.credit import first_arrivals
 from ledgerlink.operators.linkage import match_probabilities, match_weights
 from ledgerlink.plans import open_items, reviews
 from ledgerlink.plans.reference_sql import with_staged, z
@@ -173,3 +175,11 @@ def test_doubtful_pairs(spark):
     true = {(ledger[i][5], portal[i][1]) for i in range(200)}
     assert min(found[p] for p in true) > 0.9 and all(0 <= p <= 1 for p in found.values())
     assert match_probabilities(feeds[0].limit(0), feeds[1]).count() == 0
+
+
+def test_first_arrivals_take_one_shuffle(spark):
+    rows = [("1", "B", "2023-01-05"), ("1", "A", "2023-04-05"), ("1", "A", "2023-03-05"), ("1", "A", None), ("2", "A", None)]
+    staged = spark.createDataFrame(rows, "number string, gstin string, at string").withColumn("at", F.to_timestamp("at"))
+    found = first_arrivals(staged, "number", ["gstin"], "at")
+    assert sorted(found.collect()) == [("1", 2023 * 12 + 2), ("2", None)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
