@@ -30,6 +30,7 @@ from ledgerlink.functions.rules import (
 )
 from ledgerlink.operators.dedupe import dedupe_ledger, dedupe_portal, lookup_supplier
 from ledgerlink.operators.staging import normalize_ledger, normalize_portal
+from ledgerlink.session import checkpointed
 
 DETAIL_COLUMNS = (
     "supplier",
@@ -206,9 +207,10 @@ def unmatched_sides(
     These are the one-sided rows of ``all_invoices`` with each side's own
     columns (including the raw ledger number), found with anti joins on the
     same condition as the reconciliation. Both sides grow with the feeds, and
-    compressed files make them look small, so neither is broadcast.
+    compressed files make them look small, so neither is broadcast. Each side
+    takes part in both joins, so it is deduplicated and typed once and stored.
     """
-    led = ledger_side(staged_ledger, raw_amount)
-    por = portal_side(staged_portal, raw_amount)
+    led = checkpointed(ledger_side(staged_ledger, raw_amount))
+    por = checkpointed(portal_side(staged_portal, raw_amount))
     cond = match_condition(led, por)
     return led.hint("merge").join(por, cond, "left_anti"), por.hint("merge").join(led, cond, "left_anti")
