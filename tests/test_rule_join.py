@@ -68,3 +68,8 @@ def test_corrections_broadcast_no_invoices(spark):
 
 def test_near_misses_broadcast_no_invoices(spark):
     assert not _broadcasts(diagnostics.near_miss_pairs(_portal(spark, PORTAL), _ledger(spark, LEDGER)))
+
+
+def test_unmatched_sides_deduplicate_each_feed_once(spark):
+    for side in unmatched_sides(_portal(spark, PORTAL), _ledger(spark, LEDGER)):
+        assert "Aggregate" not in side._jdf.queryExecution().executedPlan().toString()
