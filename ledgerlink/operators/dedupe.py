@@ -31,8 +31,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def dedupe_ledger(staged: DataFrame, keys: Sequence[str] = ("invoice_number",)) -> DataFrame:
-    """One staged ledger row per raw invoice number across all suppliers and workbooks."""
-    return keep_first(staged, keys, [c for c in LEDGER_SURVIVOR_ORDER if c not in keys])
+    """One staged ledger row per raw invoice number across all suppliers and workbooks.
+
+    ``particulars`` come last in the order, so rows without them have the same survivors.
+    """
+    return keep_first(staged, keys, [c for c in LEDGER_SURVIVOR_ORDER if c not in keys and c in staged.columns])
 
 
 def dedupe_portal(staged: DataFrame, keys: Sequence[str] = ("number",)) -> DataFrame:

@@ -58,7 +58,7 @@ def ledger_side(
     ``deduplicated`` says the rows are survivors already, whose columns
     ``keep`` then pass through.
     """
-    typed = normalize_ledger(staged_ledger if deduplicated else dedupe_ledger(staged_ledger))
+    typed = normalize_ledger(staged_ledger if deduplicated else dedupe_ledger(staged_ledger.drop("particulars")))
     l = F.col("tally_invoice_number")
     extra = [parse_amount(F.col("gross_total")).alias("ledger_amount")] if raw_amount else []
     return typed.select(
@@ -119,17 +119,15 @@ def number_rule(led: DataFrame, por: DataFrame) -> Column:
     return match_any_rule_keyed(led["tally_invoice_number"], por["gst_invoice_number"], lk, pk)
 
 
-def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFrame:
-    """Full reconciliation of prepared sides: the ``all_invoices`` rows.
-
-    ``names`` maps GSTIN to supplier, for portal rows without a ledger side.
-    """
-    with_ledger = led.join(por, match_condition(led, por), "left")
-    portal_only = por.join(led, match_condition(led, por), "left_anti")
+def with_names(portal_only: DataFrame, names: DataFrame) -> DataFrame:
+    """Portal rows without a ledger side, with the supplier that the books name for their GSTIN."""
     n = names.select(F.col("gstin").alias("n_gstin"), F.col("supplier").alias("l_supplier"))
-    portal_only = portal_only.join(n, F.col("p_gstin") == F.col("n_gstin"), "left").drop("n_gstin")
-    named = with_ledger.unionByName(portal_only, allowMissingColumns=True)
-    return named.select(
+    return portal_only.join(n, F.col("p_gstin") == F.col("n_gstin"), "left").drop("n_gstin")
+
+
+def detail_rows(sides: DataFrame) -> DataFrame:
+    """The ``all_invoices`` columns of joined sides."""
+    return sides.select(
         F.col("l_supplier").alias("supplier"),
         F.coalesce("l_gstin", "p_gstin").alias("gstin"),
         "gst_date",
@@ -143,6 +141,16 @@ def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFra
     )
 
 
+def reconcile_sides(led: DataFrame, por: DataFrame, names: DataFrame) -> DataFrame:
+    """Full reconciliation of prepared sides: the ``all_invoices`` rows.
+
+    ``names`` maps GSTIN to supplier, for portal rows without a ledger side.
+    """
+    with_ledger = led.join(por, match_condition(led, por), "left")
+    portal_only = por.join(led, match_condition(led, por), "left_anti")
+    return detail_rows(with_ledger.unionByName(with_names(portal_only, names), allowMissingColumns=True))
+
+
 def all_invoices(staged_portal: DataFrame, staged_ledger: DataFrame) -> DataFrame:
     """Every matched pair plus every unmatched deduplicated row of either side."""
     return reconcile_sides(ledger_side(staged_ledger), portal_side(staged_portal), lookup_supplier(staged_ledger))

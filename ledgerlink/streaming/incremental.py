@@ -1,24 +1,23 @@
-"""Reconciliation maintained by key group while portal records arrive.
-
-A new micro-batch of portal rows can only change the deduplication survivor
-of its own invoice numbers, and a survivor only takes part in the key group
-(GSTIN, date, rounded amount) it belongs to. So each micro-batch:
-
-1. finds the new survivors of the batch's numbers, by comparing its rows with
-   the earlier survivors of the same numbers, as deduplication does;
-2. collects the affected key groups: those of the earlier and of the new
-   survivors of these numbers;
-3. re-reconciles only those key groups against the ledger side, which is
-   deduplicated and typed once when the stream starts;
-4. replaces the rows of those key groups in the result.
-
-The result is stored by month of the invoice date, and a batch writes only the
-months it changes, besides the survivors of its own numbers. All of it goes to
-a new folder, ``state/batch_<id>``. A small pointer file then commits it: it
-names the folder that holds the current rows of each month, and those with
-survivors. Readers and the next batch follow the pointer. A batch that runs
-again after a failure starts from the last committed state; a batch already
-committed is skipped.
+"""Reconciliation kept current while portal records arrive.
+
+Whether a ledger row and a portal row match depends on these two rows alone. A
+micro-batch of portal rows can only change the deduplication survivors of its
+own invoice numbers. So each micro-batch:
+
+1. finds the numbers whose survivor is new or has changed, by comparing its rows
+   with the earlier survivors, as deduplication does;
+2. matches these survivors against the ledger side, which is deduplicated and
+   typed once when the stream starts;
+3. stores them with their ledger rows, and which numbers it replaces.
+
+Nothing stored earlier is written again. The result is put together when it is
+read: the rows of each number from the last batch that changed it, and the
+ledger rows that none of them matches.
+
+Each batch writes to a new folder, ``state/batch_<id>``. A small pointer file
+then commits it: it names the folders that make up the result. Readers and the
+next batch follow the pointer. A batch that runs again after a failure starts
+from the last committed state; a batch already committed is skipped.
 """
 
 from __future__ import annotations
@@ -26,25 +25,28 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlink.functions.rules import portal_rule_keys
+from ledgerlink.functions.rules import cut_ledger_number, match_any_rule
 from ledgerlink.operators import reconcile, summaries
-from ledgerlink.operators.dedupe import dedupe_portal, lookup_supplier
+from ledgerlink.operators.dedupe import PORTAL_SURVIVOR_ORDER, dedupe_portal, lookup_supplier
+from ledgerlink.operators.staging import normalize_portal
 from ledgerlink.plans import pipeline
-from ledgerlink.sources.files import read_text, replace_text
+from ledgerlink.sources.files import exists, read_text, replace_text
 
 POINTER = "_COMMITTED"
-SURVIVOR_COLUMNS = ("number", "gstin", "date", "value")
-SURVIVORS = ", ".join(f"{c} string" for c in SURVIVOR_COLUMNS)
-RESULT = (
-    "supplier string, gstin string, gst_date date, tally_date date, gst_invoice_number string, tally_invoice_number string, "
-    "tally_invoice_value double, tally_gross_total double, gst_invoice_value double, number_mismatch boolean"
+SURVIVOR_COLUMNS = ("number", *PORTAL_SURVIVOR_ORDER)
+SURVIVORS = ", ".join(f"{c} string" for c in SURVIVOR_COLUMNS) + ", replaces boolean, batch bigint"
+# A matched row's ledger date and amount are those of its portal side.
+PORTAL_ROWS = (
+    "p_gstin string, gst_date date, gst_invoice_number string, gst_invoice_value double, l_supplier string, "
+    "ledger_invoice_number string, tally_invoice_value double, batch bigint"
 )
-_KEYS = ("_kg", "_kd", "_ka")
-# Survivors of this many batches are merged into one folder, so that their number stays small.
+# Each batch shuffles the ledger side, so it has only what can't be derived from the raw number after the join.
+LEDGER_ROW = ("l_gstin", "l_supplier", "ledger_invoice_number", "tally_date", "tally_invoice_value", "tally_gross_total")
+# The folders of this many batches are merged into one, so that their number stays small.
 MERGED_BATCHES = 64
 
 
@@ -53,56 +55,51 @@ def _read_pointer(spark: SparkSession, out: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def _stored(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    """The rows of all ``folders``; none if there are no folders."""
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def _stored(spark: SparkSession, schema: str, folders: list[str], name: str) -> DataFrame:
+    """The rows of table ``name`` in all ``folders``; none if there are no folders."""
+    return spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders]) if folders else spark.createDataFrame([], schema)
 
 
-def _months(spark: SparkSession, months: dict[str, str]) -> DataFrame:
-    """The result rows of these months, given the folder that holds each."""
-    return _stored(spark, RESULT, [f"{folder}/all_invoices/month={month}" for month, folder in months.items()])
+def _store_ledger(ledger: DataFrame, names: DataFrame, out: str) -> None:
+    names.write.mode("overwrite").parquet(f"{out}/names")
+    ledger.select(*LEDGER_ROW).write.mode("overwrite").parquet(f"{out}/ledger_side")
 
 
-def committed_result(spark: SparkSession, out: str, table: str = "all_invoices") -> DataFrame:
-    """A table (``all_invoices`` by default) as of the last committed batch."""
-    pointer = _read_pointer(spark, out.rstrip("/"))
-    if pointer is None:
-        raise FileNotFoundError(f"no batch is committed under {out}")
-    return _months(spark, pointer["months"]) if table == "all_invoices" else spark.read.parquet(f"{pointer['folder']}/{table}")
-
-
-def _row_key(all_inv: DataFrame) -> DataFrame:
-    """The key group of each result row: its GSTIN, date and rounded amount."""
-    return all_inv.withColumns(
-        {
-            "_kg": F.col("gstin"),
-            "_kd": F.coalesce("gst_date", "tally_date"),
-            "_ka": F.coalesce("gst_invoice_value", "tally_gross_total"),
-        }
-    )
-
-
-def _month(date: Column) -> Column:
-    return F.year(date) * 100 + F.month(date)
+def _current_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The stored portal rows, without those that a later batch replaces."""
+    rows = _stored(spark, PORTAL_ROWS, folders, "portal_rows")
+    replaced = _stored(spark, SURVIVORS, folders, "survivors").where("replaces").groupBy("number").agg(F.max("batch").alias("replaced_by"))
+    return rows.join(replaced, (F.col("gst_invoice_number") == F.col("number")) & (F.col("batch") < F.col("replaced_by")), "left_anti")
 
 
-def _month_list(rows: DataFrame, month: Column) -> list[str]:
-    return [str(r[0]) for r in rows.select(month).distinct().collect()]
+def _result(spark: SparkSession, out: str, folders: list[str]) -> DataFrame:
+    """The ``all_invoices`` rows that the batches in ``folders`` make up."""
+    rows = _current_rows(spark, folders)
+    has_ledger_side = F.col("ledger_invoice_number").isNotNull()
+    matched = rows.where(has_ledger_side).withColumns({"tally_date": F.col("gst_date"), "tally_gross_total": F.col("gst_invoice_value")})
+    portal_only = reconcile.with_names(rows.where(~has_ledger_side).drop("l_supplier"), spark.read.parquet(f"{out}/names"))
+    ledger_only = spark.read.parquet(f"{out}/ledger_side").join(matched.select("ledger_invoice_number"), "ledger_invoice_number", "left_anti")
+    sides = matched.unionByName(portal_only, allowMissingColumns=True).unionByName(ledger_only, allowMissingColumns=True)
+    return reconcile.detail_rows(sides.withColumn("tally_invoice_number", cut_ledger_number(F.col("ledger_invoice_number"))))
 
 
-def _survivor_keys(survivors: DataFrame) -> DataFrame:
-    typed = reconcile.portal_side(survivors, deduplicated=True)
-    return typed.select(
-        F.col("p_gstin").alias("_kg"), F.col("gst_date").alias("_kd"), F.col("gst_invoice_value").alias("_ka")
-    )
+def committed_result(spark: SparkSession, out: str, table: str = "all_invoices") -> DataFrame:
+    """A table (``all_invoices`` by default) as of the last committed batch."""
+    out = out.rstrip("/")
+    pointer = _read_pointer(spark, out)
+    if pointer is None:
+        raise FileNotFoundError(f"no batch is committed under {out}")
+    if table == "all_invoices" and not pointer["published"]:
+        return _result(spark, out, pointer["folders"])
+    return spark.read.parquet(f"{pointer['folder']}/{table}")
 
 
-def _portal_rows(all_inv: DataFrame) -> DataFrame:
-    """The prepared portal side that these result rows were made from."""
-    rows = all_inv.where(reconcile.has_portal_side()).select(
-        F.col("gstin").alias("p_gstin"), "gst_invoice_number", "gst_date", "gst_invoice_value"
-    )
-    return rows.distinct().withColumns(portal_rule_keys(F.col("gst_invoice_number")))
+def _changed_survivors(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """The survivors that ``rows`` bring: those of new numbers, and those that replace an earlier one."""
+    both = earlier.select(*SURVIVOR_COLUMNS, F.lit(False).alias("new")).unionByName(rows.select(*SURVIVOR_COLUMNS, F.lit(True).alias("new")))
+    # Of equal rows the earlier one is least, so that a repeated row changes nothing.
+    first = both.groupBy("number").agg(F.min(F.struct(*PORTAL_SURVIVOR_ORDER, "new")).alias("first"), F.min("new").alias("all_new"))
+    return first.where("first.new").select("number", *[f"first.{c}" for c in PORTAL_SURVIVOR_ORDER], (~F.col("all_new")).alias("replaces"))
 
 
 def apply_batch(
@@ -127,55 +124,35 @@ def apply_batch(
     pointer = _read_pointer(spark, out)
     if pointer is not None and pointer["batch"] >= batch_id:
         return None
-    first = pointer is None
-    months, survivors = ({}, []) if first else (pointer["months"], pointer["survivors"])
+    folders = [] if pointer is None else pointer["folders"]
     folder = f"{out}/state/batch_{batch_id:010d}"
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    rows = staged_batch.select(*SURVIVOR_COLUMNS)
-    numbers = rows.select("number").distinct()
-    earlier = _stored(spark, SURVIVORS, survivors).join(numbers, "number", "left_semi")
-    before = stored(dedupe_portal(earlier).select(*SURVIVOR_COLUMNS), "replaced")
-    after = stored(dedupe_portal(before.unionByName(rows)).select(*SURVIVOR_COLUMNS), "survivors")
-    por = reconcile.portal_side(after, deduplicated=True)
-
-    if first:
-        # Nothing committed yet: the whole reconciliation of this batch.
-        changed: list[str] = []
-        result = reconcile.reconcile_sides(ledger, por, names)
-    else:
-        affected = stored(_survivor_keys(before).unionByName(_survivor_keys(after)).distinct(), "affected")
-        changed = _month_list(affected, _month(F.col("_kd")))
-        old = _row_key(_months(spark, {m: months[m] for m in changed if m in months}))
-        others = _portal_rows(old.join(affected, list(_KEYS), "left_semi"))
-        others = others.join(after, F.col("gst_invoice_number") == F.col("number"), "left_anti")
-        led = ledger.join(
-            affected,
-            (ledger["l_gstin"] == affected["_kg"])
-            & (ledger["tally_date"] == affected["_kd"])
-            & (ledger["tally_gross_total"] == affected["_ka"]),
-            "left_semi",
-        )
-        fresh = reconcile.reconcile_sides(led, stored(others.unionByName(por), "portal_side"), names)
-        result = old.join(affected, list(_KEYS), "left_anti").drop(*_KEYS).unionByName(fresh)
-    # Rebalancing gives each month few files, and a large month several tasks.
-    by_month = result.withColumn("month", _month(F.coalesce("gst_date", "tally_date"))).hint("rebalance", F.col("month"))
-    by_month.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/all_invoices")
-    written = _month_list(spark.read.schema(f"{RESULT}, month int").parquet(f"{folder}/all_invoices"), F.col("month"))
-    months = {m: f for m, f in months.items() if m not in changed} | dict.fromkeys(written, folder)
+    if not exists(spark, f"{out}/ledger_side/_SUCCESS"):
+        _store_ledger(ledger, names, out)
+
+    def stored(rows: DataFrame, name: str, at: str = folder) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{at}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{at}/{name}")
+
+    batch = F.lit(batch_id).cast("bigint").alias("batch")
+    changed = _changed_survivors(_stored(spark, SURVIVORS, folders, "survivors"), staged_batch)
+    por = normalize_portal(stored(changed.select("*", batch), "survivors")).select(F.col("gstin").alias("p_gstin"), "gst_date", "gst_invoice_number", "gst_invoice_value")
+    led = ledger.select(*LEDGER_ROW)
+    rule = match_any_rule(cut_ledger_number(led["ledger_invoice_number"]), por["gst_invoice_number"])
+    found = por.join(led, reconcile.equal_keys(led, por) & rule, "left")
+    stored(found.select(*[c.split()[0] for c in PORTAL_ROWS.split(", ")[:-1]], batch), "portal_rows")
+    folders = [*folders, folder]
+    if len(folders) > MERGED_BATCHES:
+        merged = f"{folder}/merged"
+        stored(_current_rows(spark, folders), "portal_rows", merged)
+        survivors = dedupe_portal(_stored(spark, SURVIVORS, folders, "survivors")).select(*SURVIVOR_COLUMNS)
+        stored(survivors.select("*", F.lit(False).alias("replaces"), batch), "survivors", merged)
+        folders = [merged]
 
     if exception_totals:
-        stored(summaries.not_matched_invoices_stats(reconcile.invoices_not_matched(_months(spark, months))), "not_matched_invoices_stats")
+        stored(summaries.not_matched_invoices_stats(reconcile.invoices_not_matched(_result(spark, out, folders))), "not_matched_invoices_stats")
     if publish is not None:
-        publish(_months(spark, months))
-    survivors = [*survivors, f"{folder}/survivors"]
-    if len(survivors) > MERGED_BATCHES:
-        stored(dedupe_portal(_stored(spark, SURVIVORS, survivors)).select(*SURVIVOR_COLUMNS), "all_survivors")
-        survivors = [f"{folder}/all_survivors"]
-    state = {"batch": batch_id, "folder": folder, "months": months, "survivors": survivors}
+        publish(stored(_result(spark, out, folders), "all_invoices"))
+    state = {"batch": batch_id, "folder": folder, "folders": folders, "published": publish is not None}
     replace_text(spark, f"{out}/{POINTER}", json.dumps(state))
     return folder
 
@@ -189,8 +166,8 @@ def maintain_by_key_group(
     exception_totals: bool = False,
     publish: bool = False,
 ) -> StreamingQuery:
-    """Keep ``all_invoices`` current while portal rows arrive, re-reconciling
-    only the key groups each micro-batch touches.
+    """Keep ``all_invoices`` current while portal rows arrive, matching only
+    the invoice numbers that each micro-batch changes.
 
     With ``publish`` each new result is also published as the five sorted result
     datasets under ``published/batch_<id>``. The staged rows of all batches
@@ -198,11 +175,9 @@ def maintain_by_key_group(
     """
     out = out.rstrip("/")
     spark = arrivals.sparkSession
-    ledger_path, names_path = f"{out}/ledger_side", f"{out}/names"
-    reconcile.ledger_side(staged_ledger).write.mode("overwrite").parquet(ledger_path)
-    lookup_supplier(staged_ledger).write.mode("overwrite").parquet(names_path)
-    ledger = spark.read.parquet(ledger_path)
-    names = spark.read.parquet(names_path)
+    _store_ledger(reconcile.ledger_side(staged_ledger), lookup_supplier(staged_ledger), out)
+    ledger = spark.read.parquet(f"{out}/ledger_side")
+    names = spark.read.parquet(f"{out}/names")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -105,3 +105,18 @@ def test_key_group_maintenance_follows_batch_reconciliation(spark, scratch, monk
     assert incremental.apply_batch(spark, spark.createDataFrame(rereport, schema), ledger, names, out, 2) is None
     final = incremental.committed_result(spark, out)
     assert final.where((F.col("gst_invoice_number") == "70") & F.col("tally_invoice_number").isNull()).count() == 1
+
+
+def test_a_batch_stores_only_the_invoices_it_changes(spark, scratch):
+    from ledgerlink.operators.dedupe import lookup_supplier
+    from ledgerlink.streaming import incremental
+
+    staged = golden.staged_ledger(spark)
+    ledger, names, out = reconcile.ledger_side(staged), lookup_supplier(staged), str(scratch / "out")
+    incremental.apply_batch(spark, golden.staged_portal(spark), ledger, names, out, 0)
+    # A repeated record and a new invoice in a month with many others, made up for the test.
+    repeated = golden.staged_portal(spark).select("gstin", "number", "date", "value").limit(1)
+    new = spark.createDataFrame([("G9", "new-1", "08-04-2023", "100.00")], repeated.schema)
+    folder = incremental.apply_batch(spark, repeated.unionByName(new), ledger, names, out, 1)
+    tables = [e.path for e in os.scandir(folder) if e.is_dir()]
+    assert tables and all(spark.read.parquet(t).count() == 1 for t in tables)
